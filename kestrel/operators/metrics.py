@@ -203,14 +203,12 @@ def running_sum(
     of the same group, which come from a small per-range summary joined back. No task
     orders more than one range of one group.
     """
-    from pyspark.ml.feature import Bucketizer
+    from kestrel.functions.bucketing import add_range_bucket
 
     parts = n_buckets or max(2, df.sparkSession.sparkContext.defaultParallelism)
     qs = [i / parts for i in range(1, parts)]
     cuts = df.select(F.percentile_approx(F.col(order_col).cast("double"), qs, 10_000)).first()[0] or []
-    splits = [float("-inf")] + sorted(set(float(c) for c in cuts)) + [float("inf")]
-    staged = df.withColumn("_ord", F.col(order_col).cast("double"))
-    bucketed = Bucketizer(splits=splits, inputCol="_ord", outputCol="_part").transform(staged).drop("_ord")
+    bucketed = add_range_bucket(df, order_col, cuts, "_part")
     summary = bucketed.groupBy(*group_cols, "_part").agg(F.sum(value_col).alias("_ptot"))
     prior = Window.partitionBy(*group_cols).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = summary.select(

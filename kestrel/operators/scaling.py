@@ -61,14 +61,14 @@ def minmax_expr(col: str, p: dict, a: float = 0.0, b: float = 1.0) -> Column:
         return F.lit(None).cast("double")
     if hi == lo:
         return F.when(x.isNotNull(), F.lit(float(a)))
-    return F.lit(float(a)) + (x - F.lit(lo)) * F.lit((b - a) / (hi - lo))
+    return F.lit(float(a)) + (x - F.lit(lo)) * F.lit(float(b - a)) / F.lit(hi - lo)
 
 
 def minmax_restore_expr(scaled: Column, p: dict, a: float = 0.0, b: float = 1.0) -> Column:
     lo, hi = p["min_value"], p["max_value"]
     if lo is None or hi is None:
         return F.lit(None).cast("double")
-    return F.lit(lo) + (scaled - F.lit(float(a))) * F.lit((hi - lo) / (b - a))
+    return F.lit(lo) + (scaled - F.lit(float(a))) * F.lit(hi - lo) / F.lit(float(b - a))
 
 
 def zscore_expr(col: str, p: dict) -> Column:
