@@ -23,6 +23,7 @@ from pyspark.ml.classification import (
     RandomForestClassifier,
 )
 from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -59,6 +60,21 @@ def _label_double(df: DataFrame) -> DataFrame:
     return df.withColumn("_y", F.col("label").cast("double"))
 
 
+def fit_persisted(est, df: DataFrame, extra: tuple[str, ...] = ()):
+    """Fit an iterative MLlib estimator on only the columns it reads, persisted for the fit.
+
+    MLlib passes over its input once per iteration; without persisting, every pass would
+    re-read the parquet and recompute the scaling. Memory-and-disk storage lets
+    partitions that do not fit spill instead of failing, and lost blocks are recomputed
+    from lineage if an executor goes away.
+    """
+    rows = _label_double(df).select("vec", "_y", *extra).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return est.fit(rows)
+    finally:
+        rows.unpersist()
+
+
 def _out(df: DataFrame, prob, margin, predicted) -> DataFrame:
     return df.select("id", prob.cast("double").alias("probability"), margin.cast("double").alias("margin"), predicted.alias("predicted"))
 
@@ -93,7 +109,7 @@ class LinearSVM:
             featuresCol="vec", labelCol="_y", regParam=1.0 / (self.C * max(n, 1)), standardization=False,
             maxIter=self.max_iter,
         )
-        return MLlibModel(est.fit(_label_double(df)), "svm")
+        return MLlibModel(fit_persisted(est, df), "svm")
 
 
 @dataclass
@@ -107,7 +123,7 @@ class Tree:
         est = DecisionTreeClassifier(
             featuresCol="vec", labelCol="_y", maxDepth=depth, impurity="gini", maxBins=self.max_bins, seed=self.seed
         )
-        return MLlibModel(est.fit(_label_double(df)), "tree")
+        return MLlibModel(fit_persisted(est, df), "tree")
 
 
 @dataclass
@@ -117,7 +133,7 @@ class Logistic:
 
     def fit(self, df: DataFrame) -> MLlibModel:
         est = LogisticRegression(featuresCol="vec", labelCol="_y", regParam=self.reg, maxIter=self.max_iter, family="binomial")
-        return MLlibModel(est.fit(_label_double(df)), "logistic")
+        return MLlibModel(fit_persisted(est, df), "logistic")
 
 
 @dataclass
@@ -133,7 +149,7 @@ class Forest:
             featureSubsetStrategy="sqrt", subsamplingRate=self.sample_fraction, bootstrap=True, seed=self.seed,
             maxBins=64,
         )
-        return MLlibModel(est.fit(_label_double(df)), "forest")
+        return MLlibModel(fit_persisted(est, df), "forest")
 
 
 @dataclass
@@ -148,7 +164,7 @@ class Boosted:
             featuresCol="vec", labelCol="_y", maxIter=self.n_rounds, stepSize=self.step, maxDepth=self.max_depth,
             lossType="logistic", seed=self.seed, maxBins=64,
         )
-        return MLlibModel(est.fit(_label_double(df)), "gbt")
+        return MLlibModel(fit_persisted(est, df), "gbt")
 
 
 # ---------------------------------------------------------------- kernel SVM
