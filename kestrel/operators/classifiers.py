@@ -101,13 +101,14 @@ class LinearSVM:
     """Soft-margin linear SVM with cost C: MLlib hinge loss with regParam = 1 / (C n)."""
 
     C: float = 1.0
-    max_iter: int = 200
+    max_iter: int = 100
+    tol: float = 1e-4
 
     def fit(self, df: DataFrame) -> MLlibModel:
         n = df.count()
         est = LinearSVC(
             featuresCol="vec", labelCol="_y", regParam=1.0 / (self.C * max(n, 1)), standardization=False,
-            maxIter=self.max_iter,
+            maxIter=self.max_iter, tol=self.tol,
         )
         return MLlibModel(fit_persisted(est, df), "svm")
 

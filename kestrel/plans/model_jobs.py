@@ -11,6 +11,7 @@ import math
 from pyspark.ml.classification import DecisionTreeClassifier, LogisticRegression
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import DecisionTreeRegressor
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,6 +22,7 @@ from kestrel.operators import sampling as S
 from kestrel.plans.news_setup import time_split
 from kestrel.schema import FLOWER_FEATURES, SONAR_FEATURES
 from kestrel.sources.lab import flowers_complete, sonar_valid
+from kestrel.session import run_concurrently
 from kestrel.sources.tables import read_table
 
 
@@ -70,12 +72,16 @@ def svm_kernel_job(spark: SparkSession, tables_dir: str, kernel: str = "poly", d
 def svm_probability_job(spark: SparkSession, tables_dir: str, C_cost: float = 1.0, folds: int = 5, seed: int = 42) -> DataFrame:
     """Platt-calibrated probabilities from out-of-fold margins, and support-vector flags."""
     _split, train, test = news_model_rows(spark, tables_dir)
-    folded = S.kfold(train, "id", folds, seed)
-    oof = None
-    for f in range(1, folds + 1):
+    folded = S.kfold(train, "id", folds, seed).persist(StorageLevel.MEMORY_AND_DISK)
+
+    def fold_margins(f: int) -> DataFrame:
         m = C.LinearSVM(C_cost).fit(folded.filter(F.col("fold") != f))
-        part = m.score(folded.filter(F.col("fold") == f)).select("id", "margin")
-        oof = part if oof is None else oof.unionByName(part)
+        return m.score(folded.filter(F.col("fold") == f)).select("id", "margin")
+
+    parts = run_concurrently(fold_margins, range(1, folds + 1))
+    oof = parts[0]
+    for part in parts[1:]:
+        oof = oof.unionByName(part)
     calib_rows = oof.join(train.select("id", "label"), "id").select(
         array_to_vector(F.array("margin")).alias("m"), F.col("label").cast("double").alias("y")
     )

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from kestrel.functions.arrays import argmax_index, labels_at_or_above
+from kestrel.functions.arrays import argmax_index, first_true_label, labels_at_or_above, relu, sigmoid, softmax, tanh
 from kestrel.operators import metrics as M
 from kestrel.operators.encoding import class_catalog, label_union, unknown_labels
 from kestrel.operators.voting import (
@@ -556,3 +556,52 @@ ORDINAL_ENCODE_SQL = """
 SELECT pred_id, CASE actual WHEN 'low' THEN 0.0 WHEN 'medium' THEN 0.5 WHEN 'high' THEN 1.0 END AS code
 FROM band_predictions
 """
+
+
+def decode_one_hot_job(spark: SparkSession, tables_dir: str, threshold: float = 0.5) -> DataFrame:
+    """Flags = probability >= threshold per band; the first flagged band is the label.
+
+    A row with no flag cannot be decoded; it is kept with a NULL label and
+    ``decodable = false`` so that it can be reported rather than failing the job.
+    """
+    p = band_predictions(spark, tables_dir).filter(F.col("probs").isNotNull())
+    flags = F.transform("probs", lambda x: x >= F.lit(float(threshold)))
+    label = first_true_label(flags, BANDS)
+    return p.select("pred_id", label.alias("label")).withColumn("decodable", F.col("label").isNotNull())
+
+
+DECODE_ONE_HOT_SQL = """
+SELECT pred_id,
+  CASE WHEN probs[1] >= 0.5 THEN 'low' WHEN probs[2] >= 0.5 THEN 'medium' WHEN probs[3] >= 0.5 THEN 'high' END AS label,
+  (probs[1] >= 0.5 OR probs[2] >= 0.5 OR probs[3] >= 0.5) AS decodable
+FROM band_predictions WHERE probs IS NOT NULL
+"""
+
+
+def softmax_activations_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Activations of z = ln(probs) for members whose probabilities are all positive."""
+    p = band_predictions(spark, tables_dir).filter(
+        F.col("probs").isNotNull() & F.forall("probs", lambda x: x > 0)
+    )
+    z = F.transform("probs", lambda x: F.log(x))
+    return p.select("pred_id", z.alias("_z")).select(
+        "pred_id",
+        sigmoid("_z").alias("sigmoid"),
+        tanh("_z").alias("tanh_z"),
+        relu("_z").alias("relu"),
+        softmax("_z").alias("softmax"),
+    )
+
+
+SOFTMAX_ACTIVATIONS_SQL = """
+WITH z AS (
+  SELECT pred_id, list_transform(probs, lambda x: ln(x)) AS z FROM band_predictions
+  WHERE probs IS NOT NULL AND list_bool_and(list_transform(probs, lambda x: x > 0))
+)
+SELECT pred_id,
+  list_transform(z, lambda x: 1 / (1 + exp(-x))) AS sigmoid,
+  list_transform(z, lambda x: tanh(x)) AS tanh_z,
+  list_transform(z, lambda x: greatest(x, 0.0)) AS relu,
+  list_transform(z, lambda x: exp(x - list_max(z)) / list_sum(list_transform(z, lambda y: exp(y - list_max(z))))) AS softmax
+FROM z
+"""

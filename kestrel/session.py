@@ -56,3 +56,19 @@ def ship_package(spark: SparkSession) -> None:
                     zf.write(full, rel)
     sc.addPyFile(archive)
     _SHIPPED.add(key)
+
+
+def run_concurrently(fn, items, max_workers: int = 4) -> list:
+    """Apply ``fn`` to each item from a small thread pool, keeping the input order.
+
+    Independent fits (one per fold or config) each launch their own Spark jobs; running a
+    few at once lets the scheduler fill idle executor slots while one job waits on its
+    driver-side step. Results come back in the order of ``items``.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
+    items = list(items)
+    if len(items) <= 1 or max_workers <= 1:
+        return [fn(x) for x in items]
+    with ThreadPoolExecutor(max_workers=min(max_workers, len(items))) as pool:
+        return list(pool.map(fn, items))
