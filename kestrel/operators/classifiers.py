@@ -115,15 +115,21 @@ class LinearSVM:
 
 @dataclass
 class Tree:
+    """Gini tree; depth -1 is as deep as MLlib allows. ``weight_col`` gives row weights."""
+
     max_depth: int = 7
     seed: int = 42
     max_bins: int = 64
+    weight_col: str | None = None
 
     def fit(self, df: DataFrame) -> MLlibModel:
         depth = MLLIB_MAX_DEPTH if self.max_depth in (-1, None) else min(int(self.max_depth), MLLIB_MAX_DEPTH)
         est = DecisionTreeClassifier(
             featuresCol="vec", labelCol="_y", maxDepth=depth, impurity="gini", maxBins=self.max_bins, seed=self.seed
         )
+        if self.weight_col:
+            est = est.setWeightCol(self.weight_col)
+            return MLlibModel(fit_persisted(est, df, (self.weight_col,)), "tree")
         return MLlibModel(fit_persisted(est, df), "tree")
 
 

@@ -281,8 +281,13 @@ def train_replicas(
     spark = data.sparkSession
     ship_package(spark)
     rows = data.count()
-    parts = max(1, min(data.rdd.getNumPartitions(), -(-rows // ROWS_PER_PARTITION)))
-    cached = data.select("features", "target", "roles").coalesce(parts).persist()
+    # A task's work grows with rows times replicas: many replicas spread the same rows
+    # over more tasks, a single replica packs them into few.
+    parts = max(1, -(-rows * len(nets) // (ROWS_PER_PARTITION * 4)))
+    parts = min(parts, max(1, -(-rows // 256)))
+    cols = data.select("features", "target", "roles")
+    current = data.rdd.getNumPartitions()
+    cached = (cols.coalesce(parts) if parts <= current else cols.repartition(parts)).persist()
     nets = [n.copy() for n in nets]
     opts = [optimiser(optimiser_name, lr) for _ in nets]
     history: list[list[tuple[int, float, float, float]]] = [[] for _ in nets]
