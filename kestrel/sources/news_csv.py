@@ -65,7 +65,7 @@ def parse_with_header(lines: DataFrame) -> DataFrame:
 
     def field(name: str) -> Column:
         pos = F.array_position(names, F.lit(name))
-        return F.when(pos > 0, F.element_at(f, pos.cast("int")))
+        return F.when(pos > 0, F.try_element_at(f, pos.cast("int")))
 
     url = field("url")
     shares_text = field("shares")
