@@ -102,7 +102,7 @@ class LinearSVM:
 
     C: float = 1.0
     max_iter: int = 100
-    tol: float = 1e-4
+    tol: float = 1e-3
 
     def fit(self, df: DataFrame) -> MLlibModel:
         n = df.count()

@@ -161,15 +161,26 @@ def knn_grid_oof(rows: DataFrame, ks: list[int]) -> DataFrame:
     return agg.join(truth, "qid").select("k", "fold", F.col("qid").alias("id"), "label", (F.col("_share") > 0.5).alias("predicted"))
 
 
-def grid_search_job(spark: SparkSession, tables_dir: str, workers: int = 4) -> DataFrame:
-    """Fold accuracy (mean, population std) of every network, SVM, tree and kNN config on
-    the same 10 folds, and the best config per model type (lowest config_id on a tie)."""
-    rows = cv_rows(spark, tables_dir)
-    grid = [c for c in configs(spark, tables_dir) if C.MODEL_ALIASES.get(c["model_type"]) in ("ann", "svm", "tree", "knn")]
+def search_grid(spark: SparkSession, tables_dir: str) -> list[dict]:
+    """The model_configs rows of the study's four searched kinds: networks, SVMs, trees, kNN."""
+    return [c for c in configs(spark, tables_dir) if C.MODEL_ALIASES.get(c["model_type"]) in ("ann", "svm", "tree", "knn")]
+
+
+def grid_fold_accuracy(spark: SparkSession, rows: DataFrame, grid: list[dict], workers: int = 8) -> DataFrame:
+    """(config_id, fold, accuracy) of every config on the folds of ``rows``.
+
+    kNN configs share one neighbour search per fold at the largest K; all network configs,
+    folds and runs train together, one pass over the rows per epoch, with fold accuracy
+    averaged over runs; SVM and tree fits run a few at a time.
+    """
     per_fold = []
     knn_cfgs = [c for c in grid if C.MODEL_ALIASES[c["model_type"]] == "knn"]
     if knn_cfgs:
-        ks = {c["config_id"]: int(C.parse_params(c["params"]).get("n_neighbors", C.parse_params(c["params"]).get("K", 3))) for c in knn_cfgs}
+        def k_of(c):
+            p = C.parse_params(c["params"])
+            return int(p.get("n_neighbors", p.get("K", 3)))
+
+        ks = {c["config_id"]: k_of(c) for c in knn_cfgs}
         oof = knn_grid_oof(rows, sorted(set(ks.values())))
         acc = oof.groupBy("k", "fold").agg(F.avg((F.col("label") == F.col("predicted")).cast("double")).alias("accuracy"))
         ids = spark.createDataFrame([(cid, k) for cid, k in ks.items()], "config_id bigint, k int")
@@ -187,29 +198,42 @@ def grid_search_job(spark: SparkSession, tables_dir: str, workers: int = 4) -> D
         per_fold.append(ids.join(acc, "config").select("config_id", "fold", "accuracy"))
     others = [c for c in grid if C.MODEL_ALIASES[c["model_type"]] in ("svm", "tree")]
     folds = SEL.fold_ids(rows)
-    tasks = [(c, f) for c in others for f in folds]
 
-    def one(task) -> DataFrame:
+    def one(task):
         c, f = task
         model = C.make_learner(c["model_type"], c["params"]).fit(rows.filter(F.col("fold") != f))
         scored = model.score(rows.filter(F.col("fold") == f)).join(rows.select("id", "label"), "id")
         a = scored.agg(F.avg((F.col("label") == F.col("predicted")).cast("double"))).first()[0]
         return (c["config_id"], f, float(a))
 
+    tasks = [(c, f) for c in others for f in folds]
     if tasks:
-        accs = run_concurrently(one, tasks, workers)
-        per_fold.append(spark.createDataFrame(accs, "config_id bigint, fold int, accuracy double"))
+        per_fold.append(spark.createDataFrame(run_concurrently(one, tasks, workers), "config_id bigint, fold int, accuracy double"))
     allf = per_fold[0]
     for p in per_fold[1:]:
         allf = allf.unionByName(p)
+    return allf
+
+
+def rank_configs(spark: SparkSession, per_fold: DataFrame, grid: list[dict]) -> DataFrame:
+    """Mean and population std of fold accuracy per config; best per kind (aliases merged),
+    highest mean, lowest config_id on a tie."""
     types = spark.createDataFrame(
         [(c["config_id"], c["model_type"], C.MODEL_ALIASES[c["model_type"]]) for c in grid],
-        "config_id bigint, model_type string, _kind string",
+        "config_id bigint, model_type string, kind string",
     )
-    summary = allf.groupBy("config_id").agg(F.avg("accuracy").alias("accuracy_mean"), F.stddev_pop("accuracy").alias("accuracy_std"))
-    w = Window.partitionBy("_kind").orderBy(F.desc("accuracy_mean"), "config_id")
-    out = summary.join(types, "config_id").withColumn("is_best", F.row_number().over(w) == 1)
-    return out.select("config_id", "model_type", "accuracy_mean", "accuracy_std", "is_best")
+    summary = per_fold.groupBy("config_id").agg(F.avg("accuracy").alias("accuracy_mean"), F.stddev_pop("accuracy").alias("accuracy_std"))
+    w = Window.partitionBy("kind").orderBy(F.desc("accuracy_mean"), "config_id")
+    return summary.join(types, "config_id").withColumn("is_best", F.row_number().over(w) == 1)
+
+
+def grid_search_job(spark: SparkSession, tables_dir: str, workers: int = 8) -> DataFrame:
+    """Fold accuracy (mean, population std) of every network, SVM, tree and kNN config on
+    the same 10 folds, and the best config per model type (lowest config_id on a tie)."""
+    rows = cv_rows(spark, tables_dir)
+    grid = search_grid(spark, tables_dir)
+    ranked = rank_configs(spark, grid_fold_accuracy(spark, rows, grid, workers), grid)
+    return ranked.select("config_id", "model_type", "accuracy_mean", "accuracy_std", "is_best")
 
 
 def range_search_job(spark: SparkSession, tables_dir: str, lo: int = 1, hi: int = 9, resolution: int = 5, k: int = 10, seed: int = 42) -> DataFrame:

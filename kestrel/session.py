@@ -9,12 +9,14 @@ from __future__ import annotations
 
 import os
 import tempfile
+import threading
 import uuid
 import zipfile
 
 from pyspark.sql import SparkSession
 
 _SHIPPED: set[str] = set()
+_SHIP_LOCK = threading.Lock()
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -42,8 +44,13 @@ def ship_package(spark: SparkSession) -> None:
     """Make ``kestrel`` importable in Python workers of a session created elsewhere."""
     sc = spark.sparkContext
     key = sc.applicationId
-    if key in _SHIPPED:
-        return
+    with _SHIP_LOCK:
+        if key not in _SHIPPED:
+            _ship(sc)
+            _SHIPPED.add(key)
+
+
+def _ship(sc) -> None:
     pkg_dir = os.path.dirname(os.path.abspath(__file__))
     out_dir = tempfile.mkdtemp(prefix="kestrel-pkg-")
     archive = os.path.join(out_dir, "kestrel.zip")
@@ -55,7 +62,6 @@ def ship_package(spark: SparkSession) -> None:
                     rel = os.path.relpath(full, os.path.dirname(pkg_dir))
                     zf.write(full, rel)
     sc.addPyFile(archive)
-    _SHIPPED.add(key)
 
 
 def run_concurrently(fn, items, max_workers: int = 4) -> list:
