@@ -236,7 +236,8 @@ class KernelSVM:
     landmarks: int = 300
     seed: int = 42
 
-    def fit(self, df: DataFrame):
+    def mapper(self, df: DataFrame) -> NystroemFeatures:
+        """Nystroem map from ``landmarks`` seeded rows of ``df`` (a bounded sample)."""
         if self.kernel not in ("rbf", "poly", "polynomial", "sigmoid", "linear"):
             raise ValueError(f"unknown kernel {self.kernel!r}")
         ranked = seeded_rank(df.select("id", "features"), "id", self.seed, salt=":landmarks")
@@ -246,7 +247,10 @@ class KernelSVM:
         vals, vecs = np.linalg.eigh((kmm + kmm.T) / 2)
         keep = vals > 1e-10 * max(vals.max(), 1e-300)
         proj = vecs[:, keep] / np.sqrt(vals[keep])
-        mapper = NystroemFeatures(land, proj, self.kernel, self.gamma, int(self.degree), float(self.coef0))
+        return NystroemFeatures(land, proj, self.kernel, self.gamma, int(self.degree), float(self.coef0))
+
+    def fit(self, df: DataFrame):
+        mapper = self.mapper(df)
         inner = LinearSVM(self.C).fit(mapper.transform(df.select("id", "label", "features")))
         return MappedModel(mapper, inner)
 
