@@ -44,11 +44,39 @@ def header_names(header: Column) -> Column:
     return F.transform(fields_of(header), lambda x: F.lower(x))
 
 
+REQUIRED = ["url", "shares", *NUMERIC]
+
+
+def header_columns(header: Column) -> list[Column]:
+    """Per-file values derived from the header: names, the url position (1-based, 0 if
+    absent), whether every needed column is named, and the positions of the numeric ones."""
+    names = header_names(header)
+    return [
+        names.alias("_names"),
+        F.coalesce(F.array_position(names, F.lit("url")).cast("int"), F.lit(0)).alias("_url_pos"),
+        F.coalesce(F.forall(F.array(*[F.lit(n) for n in REQUIRED]), lambda n: F.array_contains(names, n)), F.lit(False)).alias("_has_all"),
+        F.array(*[F.array_position(names, F.lit(c)).cast("int") for c in NUMERIC]).alias("_pos"),
+    ]
+
+
+def header_values(header: str | None) -> tuple:
+    """The same per-file values for one header line, for code that holds it in Python."""
+    if header is None:
+        return None, 0, False, [0] * len(NUMERIC)
+    names = [x.strip().lower() for x in header.split(",")]
+
+    def pos(n):
+        return names.index(n) + 1 if n in names else 0
+
+    return names, pos("url"), all(n in names for n in REQUIRED), [pos(c) for c in NUMERIC]
+
+
 def file_headers(lines: DataFrame) -> DataFrame:
-    """(file_name, header_no, header): the first non-blank line of each file."""
+    """(file_name, header_no, header, per-file header values): the first non-blank line of each file."""
     nonblank = lines.filter(~is_blank(F.col("line")))
     first = nonblank.groupBy("file_name").agg(F.min(F.struct("line_no", "line")).alias("_h"))
-    return first.select("file_name", F.col("_h.line_no").alias("header_no"), F.col("_h.line").alias("header"))
+    heads = first.select("file_name", F.col("_h.line_no").alias("header_no"), F.col("_h.line").alias("header"))
+    return heads.select("*", *header_columns(F.col("header")))
 
 
 def _number(x: Column) -> Column:
@@ -56,49 +84,43 @@ def _number(x: Column) -> Column:
 
 
 def parse_with_header(lines: DataFrame) -> DataFrame:
-    """Classify and parse lines that carry their file's ``header_no`` and ``header``.
+    """Classify and parse lines that carry their file's header and per-file header values.
 
-    Adds ``_kind`` ('skip', 'good' or 'bad'), ``reason`` and the typed columns.
+    Adds ``_kind`` ('skip', 'good' or 'bad'), ``reason`` and the typed columns. Lambda
+    bodies refer only to their own arguments and per-file columns, never to the split
+    line, so pushing a filter on ``_kind`` down cannot make the line be split per field.
     """
-    f = F.col("_f")
-    names = F.col("_names")
-
-    def field(name: str) -> Column:
-        pos = F.array_position(names, F.lit(name))
-        return F.when(pos > 0, F.try_element_at(f, pos.cast("int")))
-
-    url = field("url")
-    shares_text = field("shares")
-    shares_num = _number(shares_text)
-    numeric_ok = F.forall(
-        F.sequence(F.lit(1), F.size(f)),
-        lambda i: (i == F.array_position(names, F.lit("url")).cast("int"))
-        | (F.coalesce(_number(F.element_at(f, i)).between(-1.7976931348623157e308, 1.7976931348623157e308), F.lit(False))),
-    )
-    has_all = F.coalesce(
-        F.forall(F.array(*[F.lit(n) for n in ["url", "shares", *NUMERIC]]), lambda n: F.array_contains(names, n)),
-        F.lit(False),
-    )
+    f = fields_of(F.col("line"))
+    url = F.when(F.col("_url_pos") > 0, F.try_element_at(f, F.col("_url_pos")))
+    shares_pos = F.array_position(F.col("_names"), F.lit("shares")).cast("int")
+    shares_num = _number(F.when(shares_pos > 0, F.try_element_at(f, shares_pos)))
+    others = F.filter(f, lambda x, i: (i + 1) != F.col("_url_pos"))
+    numeric_ok = F.forall(others, lambda x: F.coalesce(_number(x).between(-1.7976931348623157e308, 1.7976931348623157e308), F.lit(False)))
     skip = is_blank(F.col("line")) | F.coalesce(
         (F.col("line_no") == F.col("header_no")) | (F.trim(F.col("line")) == F.trim(F.col("header"))), F.lit(False)
     )
     reason = (
-        F.when(~has_all, F.lit("header lacks a column"))
+        F.when(~F.col("_has_all"), F.lit("header lacks a column"))
         .when(F.size(f) != N_FIELDS, F.lit("wrong number of fields"))
         .when(F.coalesce(url, F.lit("")) == F.lit(""), F.lit("empty url"))
         .when(~numeric_ok, F.lit("field is not a finite number"))
         .when(~((shares_num >= 0) & (shares_num == F.floor(shares_num))), F.lit("shares is not a non-negative integer"))
     )
-    staged = lines.withColumn("_f", fields_of(F.col("line"))).withColumn("_names", header_names(F.col("header")))
-    out = staged.select(
+    staged = lines.withColumn("_f", f)
+    classified = staged.select(
         "*",
         F.when(skip, F.lit("skip")).when(reason.isNull(), F.lit("good")).otherwise(F.lit("bad")).alias("_kind"),
         reason.alias("reason"),
         url.alias("url"),
         shares_num.cast("bigint").alias("shares"),
-        *[_number(field(c)).alias(c) for c in NUMERIC],
     )
-    return out
+    return classified.select(
+        "*",
+        *[
+            _number(F.when(F.col("_pos")[i] > 0, F.try_element_at(F.col("_f"), F.col("_pos")[i]))).alias(c)
+            for i, c in enumerate(NUMERIC)
+        ],
+    )
 
 
 def with_headers(lines: DataFrame) -> DataFrame:

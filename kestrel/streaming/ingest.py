@@ -28,10 +28,13 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from kestrel.operators import scaling as SC
 from kestrel.schema import NEWS_FEATURES
 from kestrel.session import ship_package
-from kestrel.sources.news_csv import GOOD_COLUMNS, QUARANTINE_COLUMNS, parse_with_header, split_parsed
+from kestrel.sources.news_csv import GOOD_COLUMNS, QUARANTINE_COLUMNS, header_values, parse_with_header, split_parsed
 
 LINE_SCHEMA = "line_id long, file_name string, line_no int, line string"
-HEADED_SCHEMA = "line_id long, file_name string, line_no int, line string, header_no int, header string"
+HEADED_SCHEMA = (
+    "line_id long, file_name string, line_no int, line string, header_no int, header string, "
+    "_names array<string>, _url_pos int, _has_all boolean, _pos array<int>"
+)
 HEADER_STATE = "header_no int, header string, wait_ids array<long>, wait_nos array<int>, wait_lines array<string>"
 
 
@@ -71,9 +74,13 @@ def attach_headers(
             continue
         ready = pd.concat([waiting, chunk], ignore_index=True) if len(waiting) else chunk
         waiting = waiting.iloc[0:0]
-        yield ready.assign(header_no=header_no, header=header).astype(
-            {"line_id": "int64", "line_no": "int32", "header_no": "int32"}
+        names, url_pos, has_all, pos = header_values(header)
+        ready = ready.assign(header_no=header_no, header=header, _url_pos=url_pos, _has_all=has_all).astype(
+            {"line_id": "int64", "line_no": "int32", "header_no": "int32", "_url_pos": "int32"}
         )
+        ready["_names"] = [names] * len(ready)
+        ready["_pos"] = [pos] * len(ready)
+        yield ready
     state.update(
         (header_no, header, waiting["line_id"].astype("int64").tolist(), waiting["line_no"].astype("int32").tolist(),
          waiting["line"].tolist())
