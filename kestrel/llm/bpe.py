@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from kestrel.llm.vocabulary import Pieces, TextEncoder, Vocabulary, default_tokenizer_path, pretokens
 from kestrel.session import ship_package
 
-MAX_CACHED_PAIRS = 1_000_000
+MAX_CACHED_PAIRS = 400_000
 
 
 class PrefixEncoder:
@@ -41,14 +41,14 @@ class PrefixEncoder:
         for token, k in ids.items():
             self.matches.add_word(token.decode("latin-1"), (k, len(token)))
         self.matches.make_automaton()
-        self.known_pairs: dict[tuple[int, int], bool] = {}
+        self.known_pairs: dict[int, bool] = {}  # by left * 2**32 + right
         self.pretoken_ids = Pieces(self.pretoken)
 
     def compatible(self, left: int, right: int) -> bool:
         """Whether the bytes of both tokens together encode to just these two."""
         if len(self.known_pairs) >= MAX_CACHED_PAIRS:
             self.known_pairs.clear()
-        fits = self.known_pairs[left, right] = self._stay_apart(left, right)
+        fits = self.known_pairs[left << 32 | right] = self._stay_apart(left, right)
         return fits
 
     def _stay_apart(self, left: int, right: int) -> bool:
@@ -83,7 +83,7 @@ class PrefixEncoder:
                 continue
             start = end - length
             if start:
-                fits = known((last[start], token))
+                fits = known(last[start] << 32 | token)
                 if fits is None:
                     fits = self.compatible(last[start], token)
                 if not fits:

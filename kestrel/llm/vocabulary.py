@@ -19,7 +19,7 @@ SPLIT_PATTERN = (
 _split = regex.compile(SPLIT_PATTERN)
 _loose_space = re.compile(r" (?:\s|$)")
 _tight_space = re.compile(r" (?=\S)")
-MAX_CACHED_PIECES = 300_000
+MAX_CACHED_PIECES = 250_000
 
 
 def default_tokenizer_path() -> str:
