@@ -11,6 +11,7 @@ back from the end gives the ids, in time linear in the length of the text.
 from __future__ import annotations
 
 from array import array
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import ahocorasick
@@ -22,6 +23,7 @@ from kestrel.llm.vocabulary import Pieces, TextEncoder, Vocabulary, default_toke
 from kestrel.session import ship_package
 
 MAX_CACHED_PAIRS = 400_000
+BATCH_ROWS = 256
 
 
 class PrefixEncoder:
@@ -113,6 +115,10 @@ def _token_bytes(tokenizer_json: str) -> dict[int, bytes]:
     return Vocabulary(tokenizer_json).token_bytes
 
 
+def _join(token: Callable[[int], bytes], ids: bytes) -> str:
+    return b"".join(map(token, array("I", ids))).decode("utf-8", "replace")
+
+
 def read_tokenizer(spark: SparkSession, path: str | None):
     """Broadcast a tokenizer file (a few megabytes), so that executors need no copy of it."""
     ship_package(spark)
@@ -143,17 +149,34 @@ def decode(spark: SparkSession, ids: Column, tokenizer_path: str | None = None)
     @F.arrow_udf("string")
     def decode_ids(rows: pa.Array) -> pa.Array:
         token = _token_bytes(tokenizer.value).__getitem__
-        return pa.array([b"".join(map(token, array("I", r.as_py() or b""))).decode("utf-8", "replace") for r in rows], pa.string())
+        return pa.array([_join(token, r.as_py() or b"") for r in rows], pa.string())
 
     return decode_ids(ids)
 
 
+def encode_and_decode(documents: DataFrame, tokenizer_path: str | None = None) -> DataFrame:
+    """``doc_id``, ``ids`` and ``decoded`` of every row of ``doc_id`` and ``text``, in one pass.
+
+    One Python worker does both steps and gives its rows in small batches, which bounds its memory.
+    """
+    tokenizer = read_tokenizer(documents.sparkSession, tokenizer_path)
+
+    def both(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder, token = _encoder(tokenizer.value), _token_bytes(tokenizer.value).__getitem__
+        for batch in batches:
+            for first in range(0, batch.num_rows, BATCH_ROWS):
+                rows = batch.slice(first, BATCH_ROWS)
+                ids = [encoder(text.as_py()) for text in rows.column(1)]
+                decoded = [_join(token, x) for x in ids]
+                yield pa.RecordBatch.from_arrays([rows.column(0), pa.array(ids, pa.binary()), pa.array(decoded, pa.string())], ["doc_id", "ids", "decoded"])
+
+    kind = documents.schema["doc_id"].dataType.simpleString()
+    return documents.select("doc_id", F.col("text").cast("string")).mapInArrow(both, f"doc_id {kind}, ids binary, decoded string")
+
+
 def encode_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Encode and decode every document: token count, and digests of the ids and of the decoded text."""
-    documents = spark.read.parquet(f"{tables_dir}/documents.parquet").select("doc_id", "text")
-    encoded = documents.select("doc_id", encode(spark, F.col("text")).alias("ids"))
-    decoded = encoded.withColumn("decoded", decode(spark, F.col("ids")))
-    return decoded.select(
+    return encode_and_decode(spark.read.parquet(f"{tables_dir}/documents.parquet")).select(
         "doc_id",
         (F.octet_length("ids") / 4).cast("bigint").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"),

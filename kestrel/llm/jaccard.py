@@ -15,17 +15,15 @@ hold stays out of their prefixes. Candidates are then compared in full.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import hashlib
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import Window
 
-from kestrel.llm.bloom import build_filter, may_contain
+from kestrel.llm.bloom import build_filter
 from kestrel.llm.components import connected_components
 from kestrel.llm.storage import stored
 from kestrel.llm.text_bytes import NOT_BLANK, TextSlice, gram_hashes, scramble, text_slices, word_hashes, word_spans
@@ -63,6 +61,11 @@ def prefix(shingles: np.ndarray, order: int, rarity: np.ndarray, percent: int) -
     return shingles[np.argpartition(rank, length - 1)[:length]]
 
 
+def _lists(sets: list[np.ndarray]) -> pa.ListArray:
+    ends = np.cumsum([0, *map(len, sets)]).astype(np.int32)
+    return pa.ListArray.from_arrays(ends, np.concatenate(sets).view(np.int64))
+
+
 def count_shingles(texts: DataFrame, words: int) -> np.ndarray:
     """How common the shingles of each counter are, as twice the logarithm of their number."""
 
@@ -158,19 +161,15 @@ def similar_groups(
     texts = documents.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).cast("string").alias("text"))
     told = spark.sparkContext.broadcast(count_shingles(texts.select("text"), words))
 
+    # Both passes give their rows slice by slice, so that a worker never holds a whole batch's shingles.
     def profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes, classes, firsts = [], [], []
             for part in text_slices(batch.column(1)):
-                for found in shingle_sets(part, words):
-                    sizes.append(len(found))
-                    classes.append(hashlib.blake2b(found.tobytes(), digest_size=16).digest() if len(found) else None)
-                    firsts.append(prefix(found, 0, told.value, percent).view(np.int64))
-            cuts = np.concatenate(([0], np.cumsum([len(x) for x in firsts]))).astype(np.int32)
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(sizes, pa.int64()), pa.array(classes, pa.binary()), pa.ListArray.from_arrays(cuts, np.concatenate(firsts))],
-                ["id", "n_shingles", "class", "firsts"],
-            )
+                found = list(shingle_sets(part, words))
+                classes = [hashlib.blake2b(s.tobytes(), digest_size=16).digest() if len(s) else None for s in found]
+                columns = [pa.array([len(s) for s in found], pa.int64()), pa.array(classes, pa.binary()), _lists([prefix(s, 0, told.value, percent) for s in found])]
+                ids = batch.column(0).slice(part.first_row, part.rows)
+                yield pa.RecordBatch.from_arrays([ids, *columns], ["id", "n_shingles", "class", "firsts"])
 
     profiles = stored(texts.mapInArrow(profile, "id long, n_shingles long, class binary, firsts array<long>"), "profiles")
     classes = stored(
@@ -187,19 +186,19 @@ def similar_groups(
     )
     shared = stored(shared, "shared")
 
+    likely = spark.sparkContext.broadcast(build_filter(shared, "id"))
+
     def full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sets, firsts = [], []
+            batch = batch.filter(pa.array(likely.value.may_contain(batch.column(0).to_numpy())))
             for part in text_slices(batch.column(1)):
-                for found in shingle_sets(part, words):
-                    sets.append(found.tobytes())
-                    firsts.append(prefix(found, 1, told.value, percent).view(np.int64).tolist())
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(sets, pa.binary()), pa.array(firsts, pa.list_(pa.int64()))], ["id", "shingles", "firsts"]
-            )
-
-    likely = texts.where(may_contain(texts, build_filter(shared, "id"), F.col("id")))
-    sets = stored(likely.mapInArrow(full_sets, "id long, shingles binary, firsts array<long>").join(shared, "id", "left_semi"), "sets")
+                found = list(shingle_sets(part, words))
+                columns = [pa.array([s.tobytes() for s in found], pa.binary()), _lists([prefix(s, 1, told.value, percent) for s in found])]
+                ids = batch.column(0).slice(part.first_row, part.rows)
+                yield pa.RecordBatch.from_arrays([ids, *columns], ["id", "shingles", "firsts"])
+
+    found = texts.where("id is not null").mapInArrow(full_sets, "id long, shingles binary, firsts array<long>")
+    sets = stored(found.join(shared, "id", "left_semi"), "sets")
 
     # Second order: one list per shingle; lists with equal members count once.
     size = (F.octet_length("shingles") / 8).cast("long")
