@@ -32,6 +32,7 @@ from kestrel.session import ship_package
 # Counters of the rarity table. More shingles than counters only blur the order.
 COUNTERS = 1 << 22
 _COUNTER_BLOCKS = 256
+_BLOCK_COUNTERS = COUNTERS // _COUNTER_BLOCKS
 _ORDER_SEEDS = np.array([0x2545F4914F6CDD1D, 0x5851F42D4C957F2D], np.uint64)
 # Shingles that are compared at once; longer lists are cut into blocks, compared two by two.
 LIST_SHINGLES = 400_000
@@ -75,20 +76,26 @@ def count_shingles(texts: DataFrame, words: int) -> np.ndarray:
             for part in text_slices(batch.column(0)):
                 found = np.concatenate(list(shingle_sets(part, words)))
                 np.add.at(counts, (found >> np.uint64(42)).astype(np.int64), 1)
-        blocks = np.minimum(counts, 65535).astype(np.uint16).reshape(_COUNTER_BLOCKS, -1)
-        used = np.flatnonzero(blocks.any(axis=1))
-        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array([blocks[k].tobytes() for k in used], pa.binary())], ["block", "counts"])
+        used = np.flatnonzero(counts)
+        found = np.minimum(counts[used], 65535).astype(np.uint16)
+        ends = np.searchsorted(used, np.arange(_COUNTER_BLOCKS + 1) * _BLOCK_COUNTERS)
+        places = (used % _BLOCK_COUNTERS).astype(np.uint16)
+        parts = [[x[a:b].tobytes() for a, b in zip(ends[:-1], ends[1:], strict=True)] for x in (places, found)]
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(np.arange(_COUNTER_BLOCKS)), *(pa.array(x, pa.binary()) for x in parts)], ["block", "places", "counts"]
+        )
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums: dict[int, np.ndarray] = {}
         for batch in batches:
-            for block, counts in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
-                sums[block] = sums.get(block, 0) + np.frombuffer(counts.as_buffer(), np.uint16).astype(np.int64)
+            for block, places, counts in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+                total = sums.setdefault(block, np.zeros(_BLOCK_COUNTERS, np.int64))
+                total[np.frombuffer(places, np.uint16)] += np.frombuffer(counts, np.uint16)
         kinds = [(2 * np.log2(total + 1)).astype(np.uint8).tobytes() for total in sums.values()]
         yield pa.RecordBatch.from_arrays([pa.array(list(sums), pa.int64()), pa.array(kinds, pa.binary())], ["block", "kinds"])
 
-    counted = texts.mapInArrow(count, "block long, counts binary").repartition("block").mapInArrow(add, "block long, kinds binary")
-    rarity = np.zeros((_COUNTER_BLOCKS, COUNTERS // _COUNTER_BLOCKS), np.uint8)
+    counted = texts.mapInArrow(count, "block long, places binary, counts binary").repartition("block").mapInArrow(add, "block long, kinds binary")
+    rarity = np.zeros((_COUNTER_BLOCKS, _BLOCK_COUNTERS), np.uint8)
     for row in counted.toLocalIterator():
         rarity[row.block] = np.frombuffer(row.kinds, np.uint8)
     return rarity.reshape(-1)
