@@ -115,7 +115,10 @@ class LinearSVM:
 
 @dataclass
 class Tree:
-    """Gini tree; depth -1 is as deep as MLlib allows. ``weight_col`` gives row weights."""
+    """Gini tree; depth -1 is as deep as MLlib allows, and a greater depth than that is an error.
+
+    ``weight_col`` gives row weights.
+    """
 
     max_depth: int = 7
     seed: int = 42
@@ -123,7 +126,9 @@ class Tree:
     weight_col: str | None = None
 
     def fit(self, df: DataFrame) -> MLlibModel:
-        depth = MLLIB_MAX_DEPTH if self.max_depth in (-1, None) else min(int(self.max_depth), MLLIB_MAX_DEPTH)
+        depth = MLLIB_MAX_DEPTH if self.max_depth in (-1, None) else int(self.max_depth)
+        if depth > MLLIB_MAX_DEPTH:
+            raise ValueError(f"a tree can be {MLLIB_MAX_DEPTH} levels deep at most, not {depth}")
         est = DecisionTreeClassifier(
             featuresCol="vec", labelCol="_y", maxDepth=depth, impurity="gini", maxBins=self.max_bins, seed=self.seed
         )

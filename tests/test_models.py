@@ -51,6 +51,11 @@ def test_unknown_model_type_and_parameter_are_errors():
     assert isinstance(C.make_learner("KNN", '{"n_neighbors": 5}'), C.KNN)
 
 
+def test_too_deep_a_tree_is_an_error(spark):
+    with pytest.raises(ValueError, match="30"):
+        C.Tree(31).fit(spark.range(1))
+
+
 def test_unknown_kernel_is_an_error(spark):
     rows = spark.createDataFrame([(1, True, [0.0, 1.0]), (2, False, [1.0, 0.0])], "id long, label boolean, features array<double>")
     with pytest.raises(ValueError):
