@@ -101,53 +101,72 @@ def count_shingles(texts: DataFrame, words: int) -> np.ndarray:
     return rarity.reshape(-1)
 
 
-def overlaps(sets: list[np.ndarray]) -> np.ndarray:
-    """The number of common elements of every two sets, each without repeats."""
-    if len(sets) == 2:
-        both = np.sort(np.concatenate(sets))
-        common = int(np.count_nonzero(both[1:] == both[:-1]))
-        return np.array([[len(sets[0]), common], [common, len(sets[1])]])
-    owner = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
-    everything = np.concatenate(sets)
-    order = np.argsort(everything, kind="stable")
-    owner, everything = owner[order], everything[order]
-    new = np.concatenate(([True], everything[1:] != everything[:-1]))
-    column = np.cumsum(new) - 1
-    shared = np.bincount(column)[column] > 1
-    owner, column = owner[shared], np.unique(column[shared], return_inverse=True)[1]
-    total = np.zeros((len(sets), len(sets)), np.float64)
-    width = max(64, (1 << 22) // len(sets))
-    for start in range(0, int(column.max(initial=-1)) + 1, width):
-        here = slice(*np.searchsorted(column, (start, start + width)))
-        held = np.zeros((len(sets), width), np.float32)
-        held[owner[here], column[here] - start] = 1
-        total += held @ held.T
-    return np.rint(total).astype(np.int64)
+def common_elements(a: np.ndarray, b: np.ndarray) -> int:
+    """The number of elements that two sets share."""
+    both = np.sort(np.concatenate((a, b)))
+    return int(np.count_nonzero(both[1:] == both[:-1]))
+
+
+class WaitingSets:
+    """Non-empty sets side by side, of which any one can be compared with all that still wait."""
+
+    def __init__(self, sets: list[np.ndarray]):
+        self.lengths = np.array([len(s) for s in sets])
+        self.starts = np.cumsum(self.lengths) - self.lengths
+        self.values = np.unique(np.concatenate(sets), return_inverse=True)[1].astype(np.int32)
+        self.whole = np.split(self.values, self.starts[1:])
+        self.marked = np.zeros(int(self.values.max()) + 1, bool)
+
+    def common_with(self, one: int) -> np.ndarray:
+        """How many elements each waiting set shares with set ``one``."""
+        self.marked[self.whole[one]] = True
+        counts = np.add.reduceat(self.marked[self.values], self.starts, dtype=np.int64)
+        self.marked[self.whole[one]] = False
+        return counts
+
+    def drop_last(self) -> None:
+        self.values = self.values[: self.starts[-1]]
+        self.lengths, self.starts = self.lengths[:-1], self.starts[:-1]
+
+    def keep(self, kept: np.ndarray) -> None:
+        self.values = self.values[np.repeat(kept, self.lengths)]
+        self.lengths = self.lengths[kept]
+        self.starts = np.cumsum(self.lengths) - self.lengths
 
 
 def spanning_links(nodes: np.ndarray, sets: list[np.ndarray], rarity: np.ndarray, percent: int) -> list[tuple[int, int]]:
-    """Links that connect the documents of a list as all links of similar pairs do."""
-    candidates = np.ones((len(sets), len(sets)), bool)
-    for order in range(len(_ORDER_SEEDS)):
-        candidates &= overlaps([prefix(s, order, rarity, percent) for s in sets]) > 0
-    np.fill_diagonal(candidates, False)
-    if not candidates.any():
-        return []
+    """Links that connect the documents of a list as all links of similar pairs do.
+
+    Each document that is reached is compared only with those that no link has reached yet. So a
+    large group of near copies takes few comparisons, and memory follows the size of the sets.
+    """
+    prefixes = [[prefix(s, order, rarity, percent) for s in sets] for order in range(len(_ORDER_SEEDS))]
     sizes = np.array([len(s) for s in sets])
-    common = overlaps(sets)
-    linked = candidates & (100 * common >= percent * (sizes[:, None] + sizes[None] - common))
-    links, waiting = [], np.ones(len(sets), bool)
-    for root in range(len(sets)):
-        if not waiting[root]:
+    if len(sets) == 2:  # most lists: no tables needed
+        if not all(common_elements(*firsts) for firsts in prefixes):
+            return []
+        common = common_elements(*sets)
+        return [(int(nodes[0]), int(nodes[1]))] if 100 * common >= percent * (sizes.sum() - common) else []
+    filters, full = [WaitingSets(firsts) for firsts in prefixes], WaitingSets(sets)
+    links, reached, waiting = [], [], np.arange(len(sets))
+    while len(waiting):
+        if not reached:
+            reached.append(int(waiting[-1]))
+            waiting = waiting[:-1]
+            for table in (*filters, full):
+                table.drop_last()
             continue
-        waiting[root] = False
-        reached = [root]
-        while reached:
-            at = reached.pop()
-            more = np.flatnonzero(linked[at] & waiting)
-            waiting[more] = False
-            links += [(int(nodes[at]), int(nodes[k])) for k in more]
-            reached += more.tolist()
+        at = reached.pop()
+        linked = np.logical_and.reduce([table.common_with(at) > 0 for table in filters])
+        if linked.any():
+            common = full.common_with(at)
+            linked &= 100 * common >= percent * (sizes[at] + sizes[waiting] - common)
+        if linked.any():
+            links += [(int(nodes[at]), int(nodes[k])) for k in waiting[linked]]
+            reached += waiting[linked].tolist()
+            waiting = waiting[~linked]
+            for table in (*filters, full):
+                table.keep(~linked)
     return links
 
 

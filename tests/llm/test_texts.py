@@ -4,6 +4,7 @@ import os
 import re
 from collections import Counter
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from kestrel.llm import jaccard, language, personal_data, quality, toxicity
@@ -66,6 +67,27 @@ def test_similar_groups_equal_brute_force(spark):
         assert found == brute_force_groups(docs, words, percent)
 
 
+def test_spanning_links_connect_what_all_pairs_connect():
+    random = np.random.default_rng(5)
+    rarity = np.zeros(jaccard.COUNTERS, np.uint8)
+    for size in (2, 3, 40, 150):
+        base = random.integers(1, 2**63, 60).astype(np.uint64)
+        sets = []
+        for _ in range(size):  # near copies with up to 12 elements of their own
+            own = random.integers(1, 2**63, random.integers(0, 13)).astype(np.uint64)
+            sets.append(np.unique(np.concatenate((base[len(own) :], own))))
+        group, expected = np.arange(size), np.arange(size)
+        for a, b in jaccard.spanning_links(np.arange(size), sets, rarity, 80):
+            assert group[a] != group[b]
+            group[group == group[b]] = group[a]
+        for a in range(size):
+            for b in range(a):
+                common = len(np.intersect1d(sets[a], sets[b]))
+                if 100 * common >= 80 * (len(sets[a]) + len(sets[b]) - common):
+                    expected[expected == expected[b]] = expected[a]
+        assert np.array_equal(group[:, None] == group, expected[:, None] == expected)
+
+
 def test_similar_groups_of_repeated_and_missing_ids(spark):
     rows = [(7, "same words here", "", ""), (7, "same words here", "", ""), (None, "same words here", "", ""), (None, "alone", "", ""), (9, "Same words here", "", "")]
     frame = spark.createDataFrame(rows, SCHEMA)
