@@ -16,7 +16,7 @@ hold stays out of their prefixes. Candidates are then compared in full.
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -187,7 +187,7 @@ def similar_groups(
     texts = documents.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).cast("string").alias("text"))
     told = spark.sparkContext.broadcast(count_shingles(texts.select("text"), words))
 
-    # Both passes give their rows slice by slice, so that a worker never holds a whole batch's shingles.
+    # All passes give their rows slice by slice, so that a worker never holds a whole batch's shingles.
     def profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in text_slices(batch.column(1)):
@@ -212,23 +212,26 @@ def similar_groups(
     )
     shared = stored(shared, "shared")
 
-    likely = spark.sparkContext.broadcast(build_filter(shared, "id"))
+    def profiles_of(ids: DataFrame, columns: Callable[[list[np.ndarray]], list[pa.Array]], schema: str) -> DataFrame:
+        """What ``columns`` makes of the sets of these documents and, harmlessly, of a few others."""
+        likely = spark.sparkContext.broadcast(build_filter(ids, "id"))
 
-    def full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            batch = batch.filter(pa.array(likely.value.may_contain(batch.column(0).to_numpy())))
-            for part in text_slices(batch.column(1)):
-                found = list(shingle_sets(part, words))
-                columns = [pa.array([s.tobytes() for s in found], pa.binary()), _lists([prefix(s, 1, told.value, percent) for s in found])]
-                ids = batch.column(0).slice(part.first_row, part.rows)
-                yield pa.RecordBatch.from_arrays([ids, *columns], ["id", "shingles", "firsts"])
+        def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                batch = batch.filter(pa.array(likely.value.may_contain(batch.column(0).to_numpy())))
+                for part in text_slices(batch.column(1)):
+                    made = columns(list(shingle_sets(part, words)))
+                    yield pa.RecordBatch.from_arrays([batch.column(0).slice(part.first_row, part.rows), *made], names)
+
+        names = [column.split()[0] for column in schema.split(", ")]
+        return texts.where("id is not null").mapInArrow(read, schema)
 
-    found = texts.where("id is not null").mapInArrow(full_sets, "id long, shingles binary, firsts array<long>")
-    sets = stored(found.join(shared, "id", "left_semi"), "sets")
+    def second_prefixes(found: list[np.ndarray]) -> list[pa.Array]:
+        return [pa.array([len(s) for s in found], pa.int64()), _lists([prefix(s, 1, told.value, percent) for s in found])]
 
     # Second order: one list per shingle; lists with equal members count once.
-    size = (F.octet_length("shingles") / 8).cast("long")
-    members = sets.select("id", F.explode("firsts").alias("list"), size.alias("size"), F.xxhash64("id").alias("mark"))
+    seconds = stored(profiles_of(shared, second_prefixes, "id long, size long, firsts array<long>"), "seconds")
+    members = seconds.select("id", F.explode("firsts").alias("list"), "size", F.xxhash64("id").alias("mark"))
     lists = (
         members.groupBy("list")
         .agg(F.count("*").alias("n"), F.bit_xor("mark").alias("x"), F.sum(F.shiftrightunsigned("mark", 32)).alias("s"), F.sum("size").alias("size"))
@@ -241,6 +244,7 @@ def similar_groups(
         .withColumn("block", block).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
         .select("id", "list", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
     )
+    meetings = stored(meetings, "meetings")
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def links_of(nodes, sets):
@@ -259,7 +263,10 @@ def similar_groups(
                 sets.append(np.frombuffer(shingles.as_py(), np.uint64))
         yield links_of(nodes, sets)
 
-    together = meetings.join(sets.select("id", "shingles"), "id").repartition("list", "low", "high").sortWithinPartitions("list", "low", "high")
+    # Whole sets are large: they are made again from the texts, and only for documents in a list.
+    sets = profiles_of(meetings.select("id").distinct(), lambda found: [pa.array([s.tobytes() for s in found], pa.binary())], "id long, shingles binary")
+    # A repeated id can have an empty text beside another one.
+    together = sets.where("octet_length(shingles) > 0").join(meetings, "id").repartition("list", "low", "high").sortWithinPartitions("list", "low", "high")
     groups = connected_components(together.mapInArrow(link, "a long, b long"))
 
     class_groups = classes.join(stored(groups, "groups"), "node", "left").select("class", F.coalesce("component", "node").alias("component_id"))

@@ -93,6 +93,10 @@ def test_similar_groups_of_repeated_and_missing_ids(spark):
     frame = spark.createDataFrame(rows, SCHEMA)
     assert Counter((r.doc_id, r.component_id) for r in jaccard.similar_groups(frame).collect()) == {(7, 7): 2, (None, 7): 1, (None, None): 1, (9, 7): 1}
     assert jaccard.similar_groups(frame.limit(0)).count() == 0
+    long_text = " ".join(f"w{k}" for k in range(60))
+    rows = [(k, f"{long_text} end{k}", "", "") for k in (20, 21, 22, 23)] + [(21, "", "", ""), (23, None, "", "")]
+    found = jaccard.similar_groups(spark.createDataFrame(rows, SCHEMA)).where("n_shingles > 0").collect()
+    assert Counter(r.component_id for r in found) == {20: 4}
 
 
 def test_personal_data_is_found_by_place_and_masked(spark):
