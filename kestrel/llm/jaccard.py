@@ -8,7 +8,9 @@ hold stays out of their prefixes. Candidates are then compared in full.
 1. Count shingles over all documents in a table of fixed size, which gives their rarity.
 2. Sets that are equal form one class; only one document of a class goes on.
 3. First order: keep documents that share a prefix shingle with another.
-4. Second order: documents with a common prefix shingle form lists. Equal lists count once.
+4. Second order: documents with a common prefix shingle form lists. Lists with the same smallest
+   id are merged, since near copies share many. A fixed quarter of all hashes then tells most
+   pairs that differ too much, and splits the lists.
 5. In each list, pairs that share prefix shingles under both orders are verified. A list gives
    a spanning forest of its links, not every pair; connected components join the forests.
 """
@@ -36,6 +38,9 @@ _BLOCK_COUNTERS = COUNTERS // _COUNTER_BLOCKS
 _ORDER_SEEDS = np.array([0x2545F4914F6CDD1D, 0x5851F42D4C957F2D], np.uint64)
 # Shingles that are compared at once; longer lists are cut into blocks, compared two by two.
 LIST_SHINGLES = 400_000
+# The smallest id of a list, and the two of its blocks that are compared.
+MEETING = ["leader", "low", "high"]
+_SAMPLED = np.uint64(1 << 62)
 
 
 def shingle_sets(part: TextSlice, words: int) -> Iterator[np.ndarray]:
@@ -134,42 +139,114 @@ class WaitingSets:
         self.starts = np.cumsum(self.lengths) - self.lengths
 
 
-def spanning_links(nodes: np.ndarray, sets: list[np.ndarray], rarity: np.ndarray, percent: int) -> list[tuple[int, int]]:
-    """Links that connect the documents of a list as all links of similar pairs do.
+def spanning_forest(
+    tables: list[list[np.ndarray]], linked: Callable[[list[WaitingSets], int, np.ndarray], np.ndarray]
+) -> list[tuple[int, int]]:
+    """Links that connect the documents of a list as all its links do; a document is reached before it links on.
 
-    Each document that is reached is compared only with those that no link has reached yet. So a
-    large group of near copies takes few comparisons, and memory follows the size of the sets.
+    ``linked`` tells which waiting documents link to one. Each document that is reached is compared
+    only with those that no link has reached yet. So a large group of near copies takes few
+    comparisons, and memory follows the size of the sets.
     """
-    prefixes = [[prefix(s, order, rarity, percent) for s in sets] for order in range(len(_ORDER_SEEDS))]
-    sizes = np.array([len(s) for s in sets])
-    if len(sets) == 2:  # most lists: no tables needed
-        if not all(common_elements(*firsts) for firsts in prefixes):
-            return []
-        common = common_elements(*sets)
-        return [(int(nodes[0]), int(nodes[1]))] if 100 * common >= percent * (sizes.sum() - common) else []
-    filters, full = [WaitingSets(firsts) for firsts in prefixes], WaitingSets(sets)
-    links, reached, waiting = [], [], np.arange(len(sets))
+    waiting_sets = [WaitingSets(sets) for sets in tables]
+    links, reached, waiting = [], [], np.arange(len(tables[0]))
     while len(waiting):
         if not reached:
             reached.append(int(waiting[-1]))
             waiting = waiting[:-1]
-            for table in (*filters, full):
+            for table in waiting_sets:
                 table.drop_last()
             continue
         at = reached.pop()
-        linked = np.logical_and.reduce([table.common_with(at) > 0 for table in filters])
-        if linked.any():
-            common = full.common_with(at)
-            linked &= 100 * common >= percent * (sizes[at] + sizes[waiting] - common)
-        if linked.any():
-            links += [(int(nodes[at]), int(nodes[k])) for k in waiting[linked]]
-            reached += waiting[linked].tolist()
-            waiting = waiting[~linked]
-            for table in (*filters, full):
-                table.keep(~linked)
+        found = linked(waiting_sets, at, waiting)
+        if found.any():
+            links += [(at, int(k)) for k in waiting[found]]
+            reached += waiting[found].tolist()
+            waiting = waiting[~found]
+            for table in waiting_sets:
+                table.keep(~found)
     return links
 
 
+def spanning_links(nodes: np.ndarray, sets: list[np.ndarray], rarity: np.ndarray, percent: int) -> list[tuple[int, int]]:
+    """Links between similar documents that connect a list as all links of similar pairs do."""
+    prefixes = [[prefix(s, order, rarity, percent) for s in sets] for order in range(len(_ORDER_SEEDS))]
+    sizes = np.array([len(s) for s in sets])
+    if len(sets) == 2:  # most lists: no tables needed
+        if not all(common_elements(*firsts) for firsts in prefixes):
+            return []
+        common = common_elements(*sets)
+        return [(int(nodes[0]), int(nodes[1]))] if 100 * common >= percent * (sizes.sum() - common) else []
+
+    def similar(tables: list[WaitingSets], at: int, waiting: np.ndarray) -> np.ndarray:
+        *filters, full = tables
+        found = np.logical_and.reduce([table.common_with(at) > 0 for table in filters])
+        if found.any():
+            common = full.common_with(at)
+            found &= 100 * common >= percent * (sizes[at] + sizes[waiting] - common)
+        return found
+
+    return [(int(nodes[a]), int(nodes[b])) for a, b in spanning_forest([*prefixes, sets], similar)]
+
+
+def sample(shingles: np.ndarray) -> np.ndarray:
+    """Half of each hash in the lowest quarter of all hashes, and -1, so that no sample is empty."""
+    return np.append((shingles[: np.searchsorted(shingles, _SAMPLED)] >> np.uint64(31)).astype(np.int32), np.int32(-1))
+
+
+def possible_groups(sizes: np.ndarray, samples: list[np.ndarray], percent: int) -> np.ndarray:
+    """A number for each document of a list; similar documents always get the same one.
+
+    Sets of a and b elements that are similar enough differ in at most (a + b) (100 - percent) /
+    (100 + percent) elements. Samples that differ in more rule a pair out. Equal halves of
+    different hashes only make samples more alike.
+    """
+    lengths = np.array([len(s) for s in samples])
+
+    def possible(common, at, others):
+        differing = lengths[at] + lengths[others] - 2 * common
+        return (100 + percent) * differing <= (100 - percent) * (sizes[at] + sizes[others])
+
+    groups = np.arange(len(samples))
+    if len(samples) == 2:
+        return groups * (not possible(common_elements(*samples), 0, 1))
+    for a, b in spanning_forest([samples], lambda tables, at, waiting: possible(tables[0].common_with(at), at, waiting)):
+        groups[b] = groups[a]
+    return groups
+
+
+def gathered(
+    batches: Iterator[pa.RecordBatch], by: list[str], values: str
+) -> Iterator[tuple[tuple[int, ...], np.ndarray, np.ndarray, list[np.ndarray]]]:
+    """The lists of sorted rows, one at a time: key, ids, sizes, and each document's array of ``values``."""
+    current, nodes, sizes, arrays = None, [], [], []
+    for batch in batches:
+        column = batch.column(values)
+        ends = np.cumsum(column.value_lengths().to_numpy())
+        found = np.split(column.flatten().to_numpy(), ends[:-1])
+        rows = zip(zip(*(batch.column(k).to_pylist() for k in by), strict=True), batch.column("id").to_pylist(), batch.column("size").to_pylist())
+        for (key, node, size), array in zip(rows, found):
+            if key != current:
+                if len(nodes) > 1:
+                    yield current, np.array(nodes), np.array(sizes), arrays
+                current, nodes, sizes, arrays = key, [], [], []
+            nodes.append(node)
+            sizes.append(size)
+            arrays.append(array)
+    if len(nodes) > 1:
+        yield current, np.array(nodes), np.array(sizes), arrays
+
+
+def distinct_lists(members: DataFrame, keys: list[str]) -> DataFrame:
+    """One of all lists with equal members, if these are two or more: its keys, and the smallest id as ``first``."""
+    mark = F.xxhash64("id")
+    return (
+        members.groupBy(*keys)
+        .agg(F.count("*").alias("n"), F.bit_xor(mark).alias("x"), F.sum(F.shiftrightunsigned(mark, 32)).alias("s"), F.min("id").alias("first"))
+        .where("n > 1").groupBy("n", "x", "s").agg(F.min(F.struct(*keys, "first")).alias("one")).select("one.*")
+    )
+
+
 def similar_groups(
     documents: DataFrame, words: int = 5, percent: int = 80, id_column: str = "doc_id", text_column: str = "text"
 ) -> DataFrame:
@@ -227,46 +304,50 @@ def similar_groups(
         return texts.where("id is not null").mapInArrow(read, schema)
 
     def second_prefixes(found: list[np.ndarray]) -> list[pa.Array]:
-        return [pa.array([len(s) for s in found], pa.int64()), _lists([prefix(s, 1, told.value, percent) for s in found])]
+        samples = pa.array([sample(s) for s in found], pa.list_(pa.int32()))
+        return [pa.array([len(s) for s in found], pa.int64()), _lists([prefix(s, 1, told.value, percent) for s in found]), samples]
 
     # Second order: one list per shingle; lists with equal members count once.
-    seconds = stored(profiles_of(shared, second_prefixes, "id long, size long, firsts array<long>"), "seconds")
-    members = seconds.select("id", F.explode("firsts").alias("list"), "size", F.xxhash64("id").alias("mark"))
-    lists = (
-        members.groupBy("list")
-        .agg(F.count("*").alias("n"), F.bit_xor("mark").alias("x"), F.sum(F.shiftrightunsigned("mark", 32)).alias("s"), F.sum("size").alias("size"))
-        .where("n > 1").groupBy("n", "x", "s").agg(F.min("list").alias("list"), F.max("size").alias("size"))
-        .select("list", F.ceil(F.col("size") / LIST_SHINGLES).cast("int").alias("blocks"))
-    )
-    block = F.pmod(F.xxhash64("id", "list"), F.col("blocks")).cast("int")
+    seconds = stored(profiles_of(shared, second_prefixes, "id long, size long, firsts array<long>, sample array<int>"), "seconds")
+    members = seconds.select("id", F.explode("firsts").alias("list"), "size")
+    lists = stored(distinct_lists(members, ["list"]).withColumnRenamed("first", "leader"), "lists")
+    merged = stored(members.join(lists, "list").select("leader", "id", "size").distinct(), "merged")
+    blocks = merged.groupBy("leader").agg(F.ceil(F.sum("size") / LIST_SHINGLES).cast("int").alias("blocks"))
+    block = F.pmod(F.xxhash64("id", "leader"), F.col("blocks")).cast("int")
     meetings = (
-        members.select("id", "list").join(stored(lists, "lists"), "list")
+        merged.select("leader", "id").distinct().join(blocks, "leader")
         .withColumn("block", block).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-        .select("id", "list", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
+        .select("id", "leader", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
     )
-    meetings = stored(meetings, "meetings")
+
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for key, nodes, sizes, samples in gathered(batches, MEETING, "sample"):
+            groups = possible_groups(sizes, samples, percent)
+            kept = np.flatnonzero(np.bincount(groups)[groups] > 1)
+            columns = [nodes[kept], sizes[kept], *(np.full(len(kept), k) for k in key), groups[kept]]
+            yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["id", "size", *MEETING, "part"])
+
+    def side_by_side(rows: DataFrame, keys: list[str]) -> DataFrame:
+        return rows.repartition(*keys).sortWithinPartitions(*keys)
+
+    parts = [*MEETING, "part"]
+    sampled = side_by_side(meetings.join(seconds.select("id", "size", "sample"), "id"), MEETING)
+    close = stored(sampled.mapInArrow(split, "id long, size long, leader long, low long, high long, part long"), "close")
+    meetings = stored(close.drop("size").distinct().join(distinct_lists(close, parts).select(*parts), parts, "left_semi"), "meetings")
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def links_of(nodes, sets):
-            found = spanning_links(np.array(nodes), sets, told.value, percent) if len(sets) > 1 else []
+        for _, nodes, _, sets in gathered(batches, parts, "shingles"):
+            found = spanning_links(nodes, [s.view(np.uint64) for s in sets], told.value, percent)
             a, b = zip(*found, strict=True) if found else ((), ())
-            return pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], ["a", "b"])
+            yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], ["a", "b"])
 
-        current, nodes, sets = None, [], []
-        for batch in batches:
-            keys = zip(*(batch.column(k).to_pylist() for k in ("list", "low", "high")), strict=True)
-            for key, node, shingles in zip(keys, batch.column("id").to_pylist(), batch.column("shingles"), strict=True):
-                if key != current:
-                    yield links_of(nodes, sets)
-                    current, nodes, sets = key, [], []
-                nodes.append(node)
-                sets.append(np.frombuffer(shingles.as_py(), np.uint64))
-        yield links_of(nodes, sets)
+    def whole_sets(found: list[np.ndarray]) -> list[pa.Array]:
+        return [pa.array([len(s) for s in found], pa.int64()), _lists(found)]
 
     # Whole sets are large: they are made again from the texts, and only for documents in a list.
-    sets = profiles_of(meetings.select("id").distinct(), lambda found: [pa.array([s.tobytes() for s in found], pa.binary())], "id long, shingles binary")
+    sets = profiles_of(meetings.select("id").distinct(), whole_sets, "id long, size long, shingles array<long>")
     # A repeated id can have an empty text beside another one.
-    together = sets.where("octet_length(shingles) > 0").join(meetings, "id").repartition("list", "low", "high").sortWithinPartitions("list", "low", "high")
+    together = side_by_side(sets.where("size > 0").join(meetings, "id"), parts)
     groups = connected_components(together.mapInArrow(link, "a long, b long"))
 
     class_groups = classes.join(stored(groups, "groups"), "node", "left").select("class", F.coalesce("component", "node").alias("component_id"))

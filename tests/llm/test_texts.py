@@ -88,6 +88,25 @@ def test_spanning_links_connect_what_all_pairs_connect():
         assert np.array_equal(group[:, None] == group, expected[:, None] == expected)
 
 
+def test_samples_never_part_similar_sets_and_part_most_others():
+    random = np.random.default_rng(6)
+    base = np.unique(random.integers(1, 2**64, 400, dtype=np.uint64))
+    for lists in ((2, 60), (60, 2)):
+        for _ in range(lists[0]):
+            sets = []
+            for _ in range(lists[1]):  # from equal to mostly different
+                own = random.integers(1, 2**64, random.integers(0, 300), dtype=np.uint64)
+                sets.append(np.unique(np.concatenate((base[len(own) :], own))))
+            groups = jaccard.possible_groups(np.array([len(s) for s in sets]), [jaccard.sample(s) for s in sets], 80)
+            for a in range(len(sets)):
+                for b in range(a):
+                    common = len(np.intersect1d(sets[a], sets[b]))
+                    if 100 * common >= 80 * (len(sets[a]) + len(sets[b]) - common):
+                        assert groups[a] == groups[b]
+    strangers = [np.unique(random.integers(1, 2**64, 400, dtype=np.uint64)) for _ in range(20)]
+    assert len(set(jaccard.possible_groups(np.full(20, 400), [jaccard.sample(s) for s in strangers], 80))) == 20
+
+
 def test_similar_groups_of_repeated_and_missing_ids(spark):
     rows = [(7, "same words here", "", ""), (7, "same words here", "", ""), (None, "same words here", "", ""), (None, "alone", "", ""), (9, "Same words here", "", "")]
     frame = spark.createDataFrame(rows, SCHEMA)
