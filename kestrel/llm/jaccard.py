@@ -18,6 +18,7 @@ hold stays out of their prefixes. Candidates are then compared in full.
 from __future__ import annotations
 
 import hashlib
+import zlib
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -81,25 +82,21 @@ def count_shingles(texts: DataFrame, words: int) -> np.ndarray:
             for part in text_slices(batch.column(0)):
                 found = np.concatenate(list(shingle_sets(part, words)))
                 np.add.at(counts, (found >> np.uint64(42)).astype(np.int64), 1)
-        used = np.flatnonzero(counts)
-        found = np.minimum(counts[used], 65535).astype(np.uint16)
-        ends = np.searchsorted(used, np.arange(_COUNTER_BLOCKS + 1) * _BLOCK_COUNTERS)
-        places = (used % _BLOCK_COUNTERS).astype(np.uint16)
-        parts = [[x[a:b].tobytes() for a, b in zip(ends[:-1], ends[1:], strict=True)] for x in (places, found)]
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(np.arange(_COUNTER_BLOCKS)), *(pa.array(x, pa.binary()) for x in parts)], ["block", "places", "counts"]
-        )
+        # Most counts of a task are tiny, so bytes do, and they shrink well.
+        blocks = np.minimum(counts, 255).astype(np.uint8).reshape(_COUNTER_BLOCKS, -1)
+        packed = pa.array([zlib.compress(block.tobytes(), 1) for block in blocks], pa.binary())
+        yield pa.RecordBatch.from_arrays([pa.array(np.arange(_COUNTER_BLOCKS)), packed], ["block", "counts"])
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums: dict[int, np.ndarray] = {}
         for batch in batches:
-            for block, places, counts in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+            for block, counts in zip(*(c.to_pylist() for c in batch.columns), strict=True):
                 total = sums.setdefault(block, np.zeros(_BLOCK_COUNTERS, np.int64))
-                total[np.frombuffer(places, np.uint16)] += np.frombuffer(counts, np.uint16)
+                total += np.frombuffer(zlib.decompress(counts), np.uint8)
         kinds = [(2 * np.log2(total + 1)).astype(np.uint8).tobytes() for total in sums.values()]
         yield pa.RecordBatch.from_arrays([pa.array(list(sums), pa.int64()), pa.array(kinds, pa.binary())], ["block", "kinds"])
 
-    counted = texts.mapInArrow(count, "block long, places binary, counts binary").repartition("block").mapInArrow(add, "block long, kinds binary")
+    counted = texts.mapInArrow(count, "block long, counts binary").repartition("block").mapInArrow(add, "block long, kinds binary")
     rarity = np.zeros((_COUNTER_BLOCKS, _BLOCK_COUNTERS), np.uint8)
     for row in counted.toLocalIterator():
         rarity[row.block] = np.frombuffer(row.kinds, np.uint8)
