@@ -187,15 +187,15 @@ def spanning_links(nodes: np.ndarray, sets: list[np.ndarray], rarity: np.ndarray
 
 
 def sample(shingles: np.ndarray) -> np.ndarray:
-    """Half of each hash in the lowest quarter of all hashes, and -1, so that no sample is empty."""
-    return np.append((shingles[: np.searchsorted(shingles, _SAMPLED)] >> np.uint64(31)).astype(np.int32), np.int32(-1))
+    """15 bits of each hash in the lowest quarter of all hashes, and -1, so that no sample is empty."""
+    return np.append((shingles[: np.searchsorted(shingles, _SAMPLED)] >> np.uint64(47)).astype(np.int16), np.int16(-1))
 
 
 def possible_groups(sizes: np.ndarray, samples: list[np.ndarray], percent: int) -> np.ndarray:
     """A number for each document of a list; similar documents always get the same one.
 
     Sets of a and b elements that are similar enough differ in at most (a + b) (100 - percent) /
-    (100 + percent) elements. Samples that differ in more rule a pair out. Equal halves of
+    (100 + percent) elements. Samples that differ in more rule a pair out. Equal bits of
     different hashes only make samples more alike.
     """
     lengths = np.array([len(s) for s in samples])
@@ -301,11 +301,11 @@ def similar_groups(
         return texts.where("id is not null").mapInArrow(read, schema)
 
     def second_prefixes(found: list[np.ndarray]) -> list[pa.Array]:
-        samples = pa.array([sample(s) for s in found], pa.list_(pa.int32()))
+        samples = pa.array([sample(s) for s in found], pa.list_(pa.int16()))
         return [pa.array([len(s) for s in found], pa.int64()), _lists([prefix(s, 1, told.value, percent) for s in found]), samples]
 
     # Second order: one list per shingle; lists with equal members count once.
-    seconds = stored(profiles_of(shared, second_prefixes, "id long, size long, firsts array<long>, sample array<int>"), "seconds")
+    seconds = stored(profiles_of(shared, second_prefixes, "id long, size long, firsts array<long>, sample array<smallint>"), "seconds")
     members = seconds.select("id", F.explode("firsts").alias("list"), "size")
     lists = stored(distinct_lists(members, ["list"]).withColumnRenamed("first", "leader"), "lists")
     merged = stored(members.join(lists, "list").select("leader", "id", "size").distinct(), "merged")
