@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kestrel.functions.quantiles import exact_quantile, approx_quantile
+from kestrel.functions.strings import strip
 
 
 def _norm(name: str) -> str:
@@ -70,7 +71,7 @@ def complete_flag(arr: str | Column) -> Column:
 
 def flag_label(col: str, positive: str, normalise: bool = True) -> Column:
     """Boolean label true where the (trimmed, upper-cased) value equals ``positive``."""
-    c = F.upper(F.trim(F.col(col))) if normalise else F.col(col)
+    c = F.upper(strip(F.col(col))) if normalise else F.col(col)
     return F.coalesce(c == F.lit(positive.upper() if normalise else positive), F.lit(False))
 
 

@@ -17,11 +17,8 @@ MAX_SMALL_ROWS = 100_000
 
 
 def small_table(df: DataFrame, max_rows: int = MAX_SMALL_ROWS) -> DataFrame:
-    """Broadcast a side table after checking that it is as small as it claims."""
-    n = df.count()
-    if n > max_rows:
-        raise ValueError(f"side table has {n} rows, above the {max_rows} broadcast bound")
-    return F.broadcast(df)
+    """A side table with a broadcast hint if it is small; the planner joins a larger one."""
+    return F.broadcast(df) if df.count() <= max_rows else df
 
 
 def member_weights(

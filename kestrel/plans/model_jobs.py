@@ -145,19 +145,20 @@ def boosted_rounds(
     history, best_round, best_err, since = [], 0, float("inf"), 0
     for rnd in range(0, max_rounds + 1):
         p = F.lit(1.0) / (F.lit(1.0) + F.exp(-F.col("_f")))
-        wrong = ((p >= 0.5) != F.col("label")).cast("double")
-        errs = state.groupBy("_role").agg(F.avg(wrong).alias("e")).collect()
-        err = {r["_role"]: r["e"] for r in errs}
-        auc_row = M.grouped_auc(
-            state.filter(F.col("_role") == "validation").withColumn("_s", p).withColumn("_g", F.lit(0)), ["_g"], "_s", "label"
-        ).first()
-        history.append((rnd, err.get("train"), err.get("validation"), auc_row["auc"] if auc_row else None))
-        if err.get("validation", 1.0) < best_err:
-            best_err, best_round, since = err["validation"], rnd, 0
-        else:
-            since += 1
-            if since >= patience:
-                break
+        if rnd > 0:  # before the first tree there is no round to report
+            wrong = ((p >= 0.5) != F.col("label")).cast("double")
+            errs = state.groupBy("_role").agg(F.avg(wrong).alias("e")).collect()
+            err = {r["_role"]: r["e"] for r in errs}
+            auc_row = M.grouped_auc(
+                state.filter(F.col("_role") == "validation").withColumn("_s", p).withColumn("_g", F.lit(0)), ["_g"], "_s", "label"
+            ).first()
+            history.append((rnd, err.get("train"), err.get("validation"), auc_row["auc"] if auc_row else None))
+            if err.get("validation", 1.0) < best_err:
+                best_err, best_round, since = err["validation"], rnd, 0
+            else:
+                since += 1
+                if since >= patience:
+                    break
         if rnd == max_rounds:
             break
         resid = state.filter(F.col("_role") == "train").select("vec", (F.col("label").cast("double") - p).alias("_r"))

@@ -30,8 +30,8 @@ THRESHOLDS = [round(0.05 * i, 2) for i in range(1, 20)]
 
 def clean_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Popularity scores once per score_id, without NULL or NaN scores."""
-    s = read_table(spark, tables_dir, "popularity_scores").dropDuplicates(["score_id"])
-    return s.filter(F.col("score").isNotNull() & ~F.isnan("score"))
+    s = read_table(spark, tables_dir, "popularity_scores").filter(F.col("score").isNotNull() & ~F.isnan("score"))
+    return s.dropDuplicates(["score_id"])
 
 
 def band_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -111,7 +111,7 @@ SELECT * FROM (SELECT DISTINCT ON (article_id) * FROM articles) ORDER BY article
 # ---------------------------------------------------------------- scaling
 
 def _fit_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return distinct_articles(spark, tables_dir).filter(published_before(SCALER_FIT_BEFORE))
+    return distinct_articles(spark, tables_dir, published_before(SCALER_FIT_BEFORE))
 
 
 def minmax_fit_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -27,10 +27,14 @@ def stream_load_news_csv_job(spark: SparkSession, tables_dir: str, out_dir: str
 
 
 def fit_scaler_table(spark: SparkSession, tables_dir: str, path: str) -> str:
-    """Min-max parameters over distinct articles published before the fit date, written once."""
-    arts = distinct_articles(spark, tables_dir).filter(
-        F.col("published_at") < F.lit(SCALER_FIT_BEFORE).cast("timestamp_ntz")
-    )
+    """Min-max parameters over distinct articles published before the fit date, written once.
+
+    A restarted stream keeps the parameters that its earlier rows were scaled with.
+    """
+    done = spark._jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS")
+    if done.getFileSystem(spark._jsc.hadoopConfiguration()).exists(done):
+        return path
+    arts = distinct_articles(spark, tables_dir, F.col("published_at") < F.lit(SCALER_FIT_BEFORE).cast("timestamp_ntz"))
     return SC.save_params(SC.minmax_fit(arts, NEWS_FEATURES), path)
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kestrel.functions.strings import strip
 from kestrel.operators.prepare import flag_label
 from kestrel.schema import FLOWER_FEATURES, SONAR_CLASSES, SONAR_FEATURES
 from kestrel.sources.tables import read_table
@@ -12,7 +13,7 @@ from kestrel.sources.tables import read_table
 
 def sonar_reason() -> Column:
     """Why a sonar row is invalid, or NULL for a valid one."""
-    label = F.upper(F.trim(F.col("label")))
+    label = F.upper(strip(F.col("label")))
     missing = F.lit(False)
     out_of_range = F.lit(False)
     for c in SONAR_FEATURES:
@@ -36,7 +37,7 @@ def sonar_valid(spark: SparkSession, tables_dir: str) -> DataFrame:
     return checked.select(
         "return_id",
         *SONAR_FEATURES,
-        F.upper(F.trim(F.col("label"))).alias("label"),
+        F.upper(strip(F.col("label"))).alias("label"),
         flag_label("label", "M").alias("is_mine"),
     )
 

@@ -17,6 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from kestrel.functions.strings import WHITE_SPACE, strip
 from kestrel.schema import NEWS_FEATURES
 
 N_FIELDS = 61
@@ -32,12 +33,12 @@ QUARANTINE_COLUMNS = ["line_id", "file_name", "line_no", "reason"]
 
 
 def is_blank(line: Column) -> Column:
-    return F.trim(line) == F.lit("")
+    return strip(line) == F.lit("")
 
 
 def fields_of(line: Column) -> Column:
     """Comma-separated fields, each trimmed of white space."""
-    return F.transform(F.split(line, ",", -1), lambda x: F.trim(x))
+    return F.transform(F.split(line, ",", -1), lambda x: strip(x))
 
 
 def header_names(header: Column) -> Column:
@@ -63,7 +64,7 @@ def header_values(header: str | None) -> tuple:
     """The same per-file values for one header line, for code that holds it in Python."""
     if header is None:
         return None, 0, False, [0] * len(NUMERIC)
-    names = [x.strip().lower() for x in header.split(",")]
+    names = [x.strip(WHITE_SPACE).lower() for x in header.split(",")]
 
     def pos(n):
         return names.index(n) + 1 if n in names else 0
@@ -97,7 +98,7 @@ def parse_with_header(lines: DataFrame) -> DataFrame:
     others = F.filter(f, lambda x, i: (i + 1) != F.col("_url_pos"))
     numeric_ok = F.forall(others, lambda x: F.coalesce(_number(x).between(-1.7976931348623157e308, 1.7976931348623157e308), F.lit(False)))
     skip = is_blank(F.col("line")) | F.coalesce(
-        (F.col("line_no") == F.col("header_no")) | (F.trim(F.col("line")) == F.trim(F.col("header"))), F.lit(False)
+        (F.col("line_no") == F.col("header_no")) | (strip(F.col("line")) == strip(F.col("header"))), F.lit(False)
     )
     reason = (
         F.when(~F.col("_has_all"), F.lit("header lacks a column"))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kestrel.schema import NEWS_FEATURES
@@ -13,9 +13,13 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
-def distinct_articles(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Articles with re-delivered copies removed (copies repeat the whole row)."""
-    return read_table(spark, tables_dir, "articles").dropDuplicates(["article_id"])
+def distinct_articles(spark: SparkSession, tables_dir: str, where: Column | None = None) -> DataFrame:
+    """Articles with re-delivered copies removed, or only those that meet a condition.
+
+    Copies repeat the whole row, so the condition is applied first and reaches the scan.
+    """
+    articles = read_table(spark, tables_dir, "articles")
+    return (articles if where is None else articles.filter(where)).dropDuplicates(["article_id"])
 
 
 def complete_articles(
@@ -23,11 +27,10 @@ def complete_articles(
 ) -> DataFrame:
     """Distinct articles with no NULL in the given features (all 58 by default)."""
     feats = features or NEWS_FEATURES
-    df = distinct_articles(spark, tables_dir)
     cond = F.lit(True)
     for c in feats:
         cond = cond & F.col(c).isNotNull() & ~F.isnan(F.col(c))
-    return df.filter(cond)
+    return distinct_articles(spark, tables_dir, cond)
 
 
 def distinct_by(df: DataFrame, key: str) -> DataFrame:

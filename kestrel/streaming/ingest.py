@@ -89,13 +89,10 @@ def attach_headers(
 
 def stream_source(spark: SparkSession, tables_dir: str, name: str, files_per_batch: int = 1) -> DataFrame:
     """A table of the folder read as a stream of its files, a few files per micro-batch."""
-    schema = spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet").schema
-    return (
-        spark.readStream.schema(schema)
-        .option("pathGlobFilter", f"{name}.parquet")
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(tables_dir)
-    )
+    folder = tables_dir.rstrip("/")
+    schema = spark.read.parquet(f"{folder}/{name}.parquet").schema
+    # A stream takes a path without a pattern for a folder; this one fits a single file as well.
+    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(f"{folder}/{name}.{{parquet}}")
 
 
 def run_news_csv_stream(lines: DataFrame, out_dir: str) -> None:
