@@ -9,7 +9,6 @@ over fewer partitions and packed again, until one partition holds it all.
 from __future__ import annotations
 
 import math
-import zlib
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -28,6 +27,8 @@ SEQUENCE_TOKENS = 2048
 # Pieces that one task packs at a time: some megabytes.
 PARTITION_PIECES = 100_000
 MAX_ROUNDS = 8
+# Token ids that one batch of pieces holds, about.
+BATCH_BYTES = 16 << 20
 
 
 @lru_cache(2)
@@ -44,9 +45,9 @@ def cut_documents(
     """Tokenize documents, end each with a separator, and cut those longer than ``capacity``.
 
     One row per piece: the id, ``piece`` (from 0), ``start`` (tokens of the document before it),
-    ``length`` and ``ids_crc32``, the checksum of its ids as little-endian unsigned 32-bit
-    integers. Only the first piece of a cut document may be shorter than ``capacity``. A null
-    or empty text is a separator alone; repeated rows and null ids are documents of their own.
+    ``length`` and ``ids``, its token ids as a binary of little-endian unsigned 32-bit integers.
+    Only the first piece of a cut document may be shorter than ``capacity``. A null or empty
+    text is a separator alone; repeated rows and null ids are documents of their own.
     """
     tokenizer = read_tokenizer(documents.sparkSession, tokenizer_path)
     end = separator.to_bytes(4, "little")
@@ -54,25 +55,30 @@ def cut_documents(
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = _encoder(tokenizer.value)
         for batch in batches:
-            rows, pieces, starts, lengths, checksums = [], [], [], [], []
+            found, size = [], 0
             for row, text in enumerate(batch.column(1)):
                 ids = encode(text.as_py()) + end
                 total, start, piece = len(ids) // 4, 0, 0
                 while start < total:
                     length = (total - start) % capacity or capacity
-                    rows.append(row)
-                    pieces.append(piece)
-                    starts.append(start)
-                    lengths.append(length)
-                    checksums.append(zlib.crc32(ids[4 * start : 4 * (start + length)]))
+                    found.append((row, piece, start, length, ids[4 * start : 4 * (start + length)]))
                     start, piece = start + length, piece + 1
-            columns = [batch.column(0).take(pa.array(rows, pa.int64())), pa.array(pieces, pa.int32())]
-            columns += [pa.array(x, pa.int64()) for x in (starts, lengths, checksums)]
-            yield pa.RecordBatch.from_arrays(columns, ["id", "piece", "start", "length", "ids_crc32"])
+                size += len(ids)
+                if size >= BATCH_BYTES:
+                    yield as_batch(batch.column(0), found)
+                    found, size = [], 0
+            if found:
+                yield as_batch(batch.column(0), found)
+
+    def as_batch(document_ids: pa.Array, found: list[tuple]) -> pa.RecordBatch:
+        rows, *columns = zip(*found)
+        kinds = (pa.int32(), pa.int64(), pa.int64(), pa.binary())
+        columns = [document_ids.take(pa.array(rows, pa.int64())), *map(pa.array, columns, kinds)]
+        return pa.RecordBatch.from_arrays(columns, ["id", "piece", "start", "length", "ids"])
 
     kind = documents.schema[id_column].dataType.simpleString()
     cuts = documents.select(F.col(id_column).alias("id"), F.col(text_column).cast("string").alias("text")).mapInArrow(
-        cut, f"id {kind}, piece int, start long, length long, ids_crc32 long"
+        cut, f"id {kind}, piece int, start long, length long, ids binary"
     )
     return cuts.withColumnRenamed("id", id_column)
 
@@ -171,10 +177,18 @@ def pack(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, partition_pieces: i
 
 
 def pack_documents(documents: DataFrame, tokenizer_path: str | None = None) -> DataFrame:
-    """Tokenize, cut and pack ``doc_id`` and ``text`` into sequences of at most 2,048 tokens."""
-    return pack(stored(cut_documents(documents, tokenizer_path=tokenizer_path), "pieces"))
+    """Tokenize, cut and pack ``doc_id`` and ``text`` into sequences of at most 2,048 tokens.
+
+    One row per piece, as ``cut_documents`` makes them, with its place: a sequence is the ``ids``
+    of its pieces by ``offset``. Only lengths are packed; the ids join their places at the end.
+    """
+    cuts = cut_documents(documents, tokenizer_path=tokenizer_path)
+    pieces = stored(cuts.withColumn("_row", F.monotonically_increasing_id()), "pieces")
+    places = pack(pieces.select("_row", "length")).drop("length")
+    return pieces.join(places, "_row").drop("_row")
 
 
 def pack_all_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every document's pieces with their sequence and offset."""
-    return pack_documents(spark.read.parquet(f"{tables_dir}/documents.parquet"))
+    """Every document's pieces with their sequence and offset, and the CRC-32 of their ids."""
+    packed = pack_documents(spark.read.parquet(f"{tables_dir}/documents.parquet"))
+    return packed.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset")

@@ -48,6 +48,17 @@ def test_pieces_cover_documents_and_fill_sequences_without_gaps(spark, frame, te
     assert placed.sequence_id.nunique() <= packing.lower_bound(placed.length.to_numpy(), 64) + 1
 
 
+def test_packed_sequences_hold_the_tokens_of_every_document(frame, texts):
+    placed = packing.pack_documents(frame).toPandas()
+    library = Tokenizer.from_file(default_tokenizer_path())
+    whole = sorted(library.encode(t or "", add_special_tokens=False).ids + [0] for t in texts)
+    assert (placed.ids.map(len) == 4 * placed.length).all()
+    # Only the first text has no id, so an id names one document.
+    pieces = placed.fillna({"doc_id": -1}).sort_values("piece").groupby("doc_id").ids
+    assert sorted(array("I", b"".join(ids)).tolist() for _, ids in pieces) == whole
+    assert (placed.groupby("sequence_id").length.sum() <= packing.SEQUENCE_TOKENS).all()
+
+
 def test_no_documents_need_no_sequence(frame):
     assert packing.pack_documents(frame.limit(0)).count() == 0
 
