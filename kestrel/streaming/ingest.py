@@ -10,10 +10,10 @@ is the same column expressions as the batch loader, applied after that step. Eac
 micro-batch is written under its own batch id, replacing whatever an interrupted run
 left there, so a replayed batch never doubles rows.
 
-Articles are deduplicated on (article_id, ingested_at) under a watermark on the arrival
-time: exact re-deliveries repeat the whole row, so a copy always meets the original's
-state, and state older than the watermark is dropped. Scaling uses a parameter table
-fitted before the stream starts and only read afterwards.
+Articles are deduplicated on article_id with one state entry per article and no watermark:
+files may arrive in any order, so neither an original nor a copy is ever too late. Large
+streams should use the RocksDB state store provider. Scaling uses a parameter table fitted
+before the stream starts and only read afterwards.
 """
 
 from __future__ import annotations
@@ -132,17 +132,11 @@ SCALED_COLUMNS = [
 ]
 
 
-def run_article_scaling_stream(articles: DataFrame, params_path: str, out_dir: str, late_days: int = 120) -> None:
+def run_article_scaling_stream(articles: DataFrame, params_path: str, out_dir: str) -> None:
     """Scale a stream of articles with a saved min-max table; copies add nothing."""
     spark = articles.sparkSession
     params = SC.params_dict(SC.load_params(spark, params_path))
-    arrival = F.col("ingested_at").cast("timestamp")
-    deduped = (
-        articles.withColumn("_arrival", arrival)
-        .withWatermark("_arrival", f"{late_days + 1} days")
-        .dropDuplicates(["article_id", "_arrival"])
-    )
-    scaled = deduped.select(
+    scaled = articles.dropDuplicates(["article_id"]).select(
         "article_id", "published_at", *[SC.minmax_expr(c, params[c]).alias(c) for c in NEWS_FEATURES]
     ).select(*SCALED_COLUMNS)
     q = (

@@ -25,6 +25,18 @@ def test_stream_of_a_table_in_parts_equals_the_single_file(spark, sf001, tmp_pat
     assert sorted(parts) == sorted(single) and parts
 
 
+def test_articles_in_files_of_any_order_are_all_scaled_once(spark, sf001, tmp_path):
+    articles = read_table(spark, sf001, "articles")
+    newest_first = articles.repartitionByRange(4, F.desc("ingested_at"))
+    newest_first.write.parquet(f"{tmp_path}/a/articles.parquet")
+    articles.repartition(4, F.rand(7)).write.parquet(f"{tmp_path}/b/articles.parquet")
+    single = sorted(stream_jobs.stream_scale_articles_job(spark, sf001, f"{tmp_path}/out").collect())
+    assert len(single) == articles.select("article_id").distinct().count()
+    for order in "ab":
+        found = stream_jobs.stream_scale_articles_job(spark, f"{tmp_path}/{order}", f"{tmp_path}/{order}/out").collect()
+        assert sorted(found) == single
+
+
 def test_scaler_parameters_are_fitted_once(spark, sf001, tmp_path):
     path = stream_jobs.fit_scaler_table(spark, sf001, f"{tmp_path}/params")
     before = spark.read.parquet(path).inputFiles()
