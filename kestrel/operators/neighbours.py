@@ -12,8 +12,8 @@ radius, the k-th best squared distance found. Because a unit direction is 1-Lips
 |w.q - w.r| <= ||q - r||, so the second pass only visits the other stripes whose
 projection range lies within that radius. The union of both passes, cut to k per query
 with ties by the lowest reference id, is the exact answer. A custom distance cannot use
-the bound, so it visits every stripe. The approximate search keeps only first passes
-along several directions.
+the bound, so it visits every stripe. The approximate search replaces each query's radius
+by one that reaches the wanted share of the exact neighbours of a sample of the queries.
 """
 
 from __future__ import annotations
@@ -35,6 +35,8 @@ from kestrel.session import ship_package
 BLOCK_ROWS = 2048
 QUERY_SLICE = 64
 STRIPE_ROWS = 8192
+# Queries whose exact neighbours set the reach of the approximate search.
+SAMPLE_QUERIES = 1024
 
 CANDIDATES = "qid long, rid long, sq_distance double"
 
@@ -140,6 +142,17 @@ def _top_k(cands: DataFrame, k: int) -> DataFrame:
     )
 
 
+def _reached_stripes(queries: DataFrame, cuts: list[float]) -> DataFrame:
+    """Each query once per stripe ``_s`` that meets its projection ``_p`` plus or minus ``_rad``."""
+    bounded = queries.withColumn("_lo", F.greatest(F.col("_p") - F.col("_rad"), F.lit(-1e300))).withColumn(
+        "_hi", F.least(F.col("_p") + F.col("_rad"), F.lit(1e300))
+    )
+    ranged = add_range_bucket(add_range_bucket(bounded, "_lo", cuts, "_slo"), "_hi", cuts, "_shi")
+    return ranged.select(
+        "qid", "vec", "_stripe", F.explode(F.sequence(F.col("_slo").cast("int"), F.col("_shi").cast("int"))).alias("_s")
+    )
+
+
 def principal_directions(refs: DataFrame, dim: int, count: int = 1) -> np.ndarray:
     """Top principal axes of the reference vectors (columns), for striping."""
     cols = [F.element_at("vec", i + 1).alias(f"_x{i}") for i in range(dim)]
@@ -183,39 +196,38 @@ def knn(
     q_r = q_s.join(kth, "qid", "left").withColumn(
         "_rad", F.coalesce(radius, F.lit(float("inf")))
     )
-    bounded = q_r.withColumn("_lo", F.greatest(F.col("_p") - F.col("_rad"), F.lit(-1e300))).withColumn(
-        "_hi", F.least(F.col("_p") + F.col("_rad"), F.lit(1e300))
-    )
-    ranged = add_range_bucket(add_range_bucket(bounded, "_lo", cuts, "_slo"), "_hi", cuts, "_shi")
-    second = ranged.select(
-        "qid", "vec", "_stripe",
-        F.explode(F.sequence(F.col("_slo").cast("int"), F.col("_shi").cast("int"))).alias("_s2"),
-    ).filter(F.col("_s2") != F.col("_stripe").cast("int")).select(
-        "qid", "vec", F.col("_s2").cast("double").alias("_stripe")
+    second = _reached_stripes(q_r, cuts).filter(F.col("_s") != F.col("_stripe").cast("int")).select(
+        "qid", "vec", F.col("_s").cast("double").alias("_stripe")
     )
     more = _search_blocks(second, r_s.select("rid", "vec", "_stripe"), k, exclude_self, None)
     return _top_k(first.unionByName(more), k)
 
 
 def approximate_knn(
-    queries: DataFrame, refs: DataFrame, k: int, exclude_self: bool = False, directions: int = 4
+    queries: DataFrame, refs: DataFrame, k: int, exclude_self: bool = False, recall: float = 0.95
 ) -> DataFrame:
-    """Approximate k nearest neighbours: single-stripe passes along several principal axes.
+    """Approximate k nearest neighbours that find about ``recall`` of the exact ones at any size.
 
-    Each pass costs one bounded block join; a true neighbour is missed only if it falls
-    in another stripe along every direction. Distances are exact for the pairs returned.
+    The exact neighbours of a sample of the queries tell how far apart neighbours lie along the
+    stripes' direction; every query then visits all stripes within the distance that covers
+    ``recall`` of them. Distances are exact for the pairs returned.
     """
     ship_package(queries.sparkSession)
     dim = len(refs.select("vec").first()[0])
-    axes = principal_directions(refs, dim, min(directions, dim))
-    cands = None
-    for j in range(axes.shape[1]):
-        r_s, q_s, _cuts = _stripes(refs.select("rid", "vec"), queries.select("qid", "vec"), axes[:, j])
-        part = _search_blocks(
-            q_s.select("qid", "vec", "_stripe"), r_s.select("rid", "vec", "_stripe"), k, exclude_self, None
-        )
-        cands = part if cands is None else cands.unionByName(part)
-    return _top_k(cands, k)
+    w = principal_directions(refs, dim)[:, 0]
+    r_s, q_s, cuts = _stripes(refs.select("rid", "vec"), queries.select("qid", "vec"), w)
+    if not cuts:
+        return knn(queries, refs, k, exclude_self)
+    sample = queries.select("qid", "vec").orderBy(F.xxhash64("qid"), "qid").limit(SAMPLE_QUERIES)
+    # At most SAMPLE_QUERIES x k rows.
+    pairs = F.broadcast(knn(sample, refs, k, exclude_self).select("qid", "rid"))
+    apart = r_s.select("rid", F.col("_p").alias("_rp")).join(pairs, "rid")
+    apart = q_s.select("qid", "_p").join(F.broadcast(apart), "qid").select(F.abs(F.col("_p") - F.col("_rp")).alias("_gap"))
+    reach = apart.select(F.percentile("_gap", F.lit(recall))).first()[0] or 0.0
+    requests = _reached_stripes(q_s.withColumn("_rad", F.lit(reach * (1 + 1e-9))), cuts).select(
+        "qid", "vec", F.col("_s").cast("double").alias("_stripe")
+    )
+    return _top_k(_search_blocks(requests, r_s.select("rid", "vec", "_stripe"), k, exclude_self, None), k)
 
 
 def vote(

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from kestrel.functions.quantiles import exact_quantile
 from kestrel.operators import ensembles as EN
 from kestrel.operators import manifold as MF
+from kestrel.operators import neighbours as NB
 from kestrel.operators import neural as NN
 from kestrel.operators import reduction as RD
 from kestrel.operators import sampling as S
@@ -123,6 +124,21 @@ def test_joint_affinities_are_symmetric_and_sum_to_one(spark):
 
 # ---------------------------------------------------------------- networks and ensembles
 
+def test_approximate_neighbours_keep_their_recall_over_many_stripes(spark, monkeypatch):
+    n, k = 4000, 10
+    monkeypatch.setattr(NB, "STRIPE_ROWS", n // 40)
+    monkeypatch.setattr(NB, "SAMPLE_QUERIES", 200)
+    x = np.random.default_rng(9).normal(size=(n, 12))
+    rows = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "qid long, vec array<double>")
+    found = NB.approximate_knn(rows, rows.withColumnRenamed("qid", "rid"), k, exclude_self=True).toPandas()
+    distances = (x**2).sum(1)[:, None] + (x**2).sum(1) - 2 * x @ x.T
+    np.fill_diagonal(distances, np.inf)
+    exact = {(q, int(r)) for q, row in enumerate(np.argpartition(distances, k, axis=1)[:, :k]) for r in row}
+    assert len(exact & set(zip(found.qid, found.rid))) >= 0.9 * len(exact)
+    assert np.allclose(found.sq_distance, distances[found.qid, found.rid], rtol=1e-9)
+    assert (found.groupby("qid").size() == k).all()
+
+
 def test_network_gradient_matches_finite_differences():
     rng = np.random.default_rng(1)
     x = rng.random((7, 4))
