@@ -12,8 +12,10 @@ from pyspark.sql import functions as F
 from kestrel.llm import jaccard, language, packing, personal_data, toxicity
 from kestrel.llm.storage import stored
 
-# Texts that are less like any known language are noise.
+# Texts that are less like any known language are noise, if they have letters enough to judge:
+# the cosine of a short text is small in any language.
 MIN_LANGUAGE_SCORE = 0.1
+MIN_JUDGED_LETTERS = 100
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -25,9 +27,17 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without letters, and those unlike every language of the documents."""
-    found = language.identify(docs, language.train(docs), into="_language")
-    known = (F.col("_language.lang") != language.UNDETERMINED) & (F.col("_language.score") >= MIN_LANGUAGE_SCORE)
+    """Drop documents without letters, and long ones unlike every language of the documents.
+
+    If no document names its language, all stay.
+    """
+    model = language.train(docs)
+    if not model.languages:
+        return docs
+    found = language.identify(docs, model, into="_language")
+    letters = F.length(F.regexp_replace("text", r"\P{L}+", ""))
+    fits = (F.col("_language.score") >= MIN_LANGUAGE_SCORE) | (letters < MIN_JUDGED_LETTERS)
+    known = (F.col("_language.lang") != language.UNDETERMINED) & fits
     return found.where(known).select(*docs.columns)
 
 

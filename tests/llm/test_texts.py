@@ -7,6 +7,7 @@ from collections import Counter
 import numpy as np
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from kestrel.llm import jaccard, language, personal_data, quality, toxicity
 
 SCHEMA = "doc_id long, text string, lang string, score string"
@@ -30,6 +31,17 @@ def test_texts_without_letters_have_no_language(spark):
     assert language.identify(docs.limit(0), nothing).count() == 0
 
 
+def test_only_long_texts_are_dropped_as_no_language(spark, sf01):
+    docs = spark.read.parquet(os.path.join(sf01, "documents.parquet")).select("doc_id", "text", "lang")
+    # Made up for this test: two short clean texts, and letters in no order.
+    noise = "".join(np.random.default_rng(2).choice(list("абвгдежзиклмнопрстуфхцчшщэюя "), 600))
+    made = spark.createDataFrame([(-1, "Von.", None), (-2, "Osrañ.", None), (-3, noise, None), (-4, "12 !", None)], docs.schema)
+    kept = corpus_pipeline.keep_known_languages(spark, docs.union(made), sf01)
+    assert {r.doc_id for r in kept.where("doc_id < 0").collect()} == {-1, -2}
+    assert kept.where("doc_id >= 0").count() == docs.where(r"text rlike '\\p{L}'").count()
+    assert corpus_pipeline.keep_known_languages(spark, made, sf01).count() == 4
+
+
 def test_toxic_words_are_learned(spark):
     # Made-up labels: texts with the word "grumph" are toxic.
     rows = [(k, f"word{k % 7} word{k % 11} {'Grumph!' if k % 4 == 0 else 'fine'} word{k % 5}", None, "x") for k in range(800)]
