@@ -71,6 +71,28 @@ class Kind:
     context_score: float = 1.0
 
 
+# Characters of an IBAN by country.
+IBAN_LENGTHS = {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG", 25: "LY PT ST",
+    26: "IS TR", 27: "BI DJ FR GR IT MC MR SM", 28: "AL AZ BY CY DO GT HN HU LB NI PL SV", 29: "BR EG PS QA UA", 30: "JO KW MU YE",
+    31: "MT SC", 32: "LC", 33: "RU",
+}
+
+
+def _iban_pattern() -> str:
+    """An IBAN of its country's length, so that it ends before a following word; else one of any length."""
+
+    def of_length(length: int, countries: str) -> str:
+        groups, rest = divmod(length - 4, 4)
+        end = rf"\x20?[A-Z0-9]{{{rest}}}" if rest else ""
+        return rf"(?:{countries.replace(' ', '|')})[0-9]{{2}}(?:\x20?[A-Z0-9]{{4}}){{{groups}}}{end}"
+
+    known = "|".join(of_length(*item) for item in IBAN_LENGTHS.items())
+    other = r"[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]{4}){2,7}(?:\x20?[A-Z0-9]{1,3})?"
+    return rf"(?<![A-Za-z0-9])(?=[A-Z]{{2}}[0-9]{{2}})(?:{known}|{other})(?![A-Za-z0-9])"
+
+
 # These spans always count.
 COMMON_KINDS = (
     Kind("email", r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++", "@", lambda t: F.lit(True)),
@@ -82,9 +104,9 @@ COMMON_KINDS = (
 # it is found beside other numbers too.
 SCORED_KINDS = (
     Kind("card", r"(?<![0-9])(?:[0-9]{14,19}|[0-9]{4}(?:[\x20-][0-9]{4}){3})(?![0-9])", "", _is_card, 0.6, r"card|visa|credit|karte|carte|tarjeta", 0.9),
-    Kind("iban", r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]{4}){2,7}(?:\x20?[A-Z0-9]{1,3})?(?![A-Za-z0-9])", "", passes_iban, 0.8, r"iban|account|konto|compte|cuenta", 1.0),
+    Kind("iban", _iban_pattern(), "", passes_iban, 0.8, r"iban|account|konto|compte|cuenta", 1.0),
     Kind("phone", r"(?<![0-9+.-])(?:\([0-9]{3}\)\x20?|[0-9]{3}[\x20.-])[0-9]{3}[\x20.-][0-9]{4}(?![0-9])", "", lambda t: F.lit(True), 0.3, r"phone|tel|call|fax|mobile|handy|móvil", 0.8),
-    Kind("secret", r"(?<![A-Za-z0-9_/+-])[A-Za-z0-9_/+-]{20,200}(?![A-Za-z0-9_/+-])", "", lambda t: t.rlike("[0-9]"), 0.1, r"token|secret|password|passwd|api.?key|kennwort|contraseña", 0.9),
+    Kind("secret", r"(?<![A-Za-z0-9_/+-])[A-Za-z0-9_/+-]{20,}+", "", lambda t: t.rlike("[0-9]"), 0.1, r"token|secret|password|passwd|api.?key|kennwort|contraseña", 0.9),
 )
 
 

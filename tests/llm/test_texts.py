@@ -146,6 +146,15 @@ def test_personal_data_is_found_by_place_and_masked(spark):
     assert masked[2] is None and masked[3] == ""
 
 
+def test_ibans_end_before_the_next_word_and_secrets_have_any_length(spark):
+    # Made-up secret and account numbers that pass their check.
+    ibans = ["ES91 2100 0418 4502 0005 1332", "AT34 1904 3002 3457 3202", "DE89370400440532013000"]
+    secret = "a1B2" * 3000
+    text = f"{ibans[0]} A nombre, {ibans[1]} 2024 {ibans[2]} EUR token: {secret}."
+    found = personal_data.find_personal_data(spark.createDataFrame([(1, text, "", "")], SCHEMA)).first().personal_data
+    assert [(s.kind, s.text) for s in found] == [*(("iban", i) for i in ibans), ("secret", secret)]
+
+
 def test_quality_measures(spark):
     line = "the cat sat on the mat and it purred\n"
     rows = [(1, line * 3 + "# end | here", "", ""), (2, None, None, None), (3, " \n ", "", ""), (4, "the é€ of", "", ""), (5, "a b " * 20_000, "", "")]
