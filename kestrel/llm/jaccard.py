@@ -5,9 +5,10 @@ their first few. So documents are candidates only if they share such a prefix sh
 each of several orders. Rare shingles come first in every order: a passage that many documents
 hold stays out of their prefixes. Candidates are then compared in full.
 
-1. Count shingles over all documents in a table of fixed size, which gives their rarity.
-2. Sets that are equal form one class; only one document of a class goes on.
-3. First order: keep documents that share a prefix shingle with another.
+1. Sets that are equal form one class; only one document of a class goes on.
+2. First order: shingles that no other document has come first. They are counted exactly, in a fixed
+   part of all hashes. A document whose prefix holds nothing else is like no other, and is done.
+3. Count the shingles of the rest in a table of fixed size, which gives their rarity.
 4. Second order: documents with a common prefix shingle form lists. Lists with the same smallest
    id are merged, since near copies share many. A fixed quarter of all hashes then tells most
    pairs that differ too much, and splits the lists.
@@ -23,10 +24,11 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark import Broadcast
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kestrel.llm.bloom import build_filter
+from kestrel.llm.bloom import BloomFilter, build_filter
 from kestrel.llm.components import connected_components
 from kestrel.llm.storage import stored
 from kestrel.llm.text_bytes import NOT_BLANK, TextSlice, gram_hashes, scramble, text_slices, word_hashes, word_spans
@@ -42,6 +44,9 @@ LIST_SHINGLES = 400_000
 # The smallest id of a list, and the two of its blocks that are compared.
 MEETING = ["leader", "low", "high"]
 _SAMPLED = np.uint64(1 << 62)
+# Shingles that a task sorts at a time before it sends them, and those that meet in one bucket, about.
+DEALT_SHINGLES = 1 << 20
+BUCKET_SHINGLES = 1 << 21
 
 
 def shingle_sets(part: TextSlice, words: int) -> Iterator[np.ndarray]:
@@ -73,15 +78,86 @@ def _lists(sets: list[np.ndarray]) -> pa.ListArray:
     return pa.ListArray.from_arrays(ends, np.concatenate(sets).view(np.int64))
 
 
-def count_shingles(texts: DataFrame, words: int) -> np.ndarray:
+def sets_of(batches: Iterator[pa.RecordBatch], words: int, likely: BloomFilter) -> Iterator[tuple[pa.Array, list[np.ndarray]]]:
+    """Ids and sets, slice by slice, of the documents in a filter and, harmlessly, of a few others."""
+    for batch in batches:
+        batch = batch.filter(pa.array(likely.may_contain(batch.column(0).to_numpy())))
+        for part in text_slices(batch.column(1)):
+            yield batch.column(0).slice(part.first_row, part.rows), list(shingle_sets(part, words))
+
+
+def single_shingles(texts: DataFrame, likely: Broadcast, words: int, percent: int, total: int) -> DataFrame:
+    """How many shingles each document (``id``) has that no other has, among a fixed part of all hashes.
+
+    The part is two and a half times what a prefix takes. ``total`` is the number of all shingles.
+    """
+    top = int(min(1.0, 2.5 * (100 - percent) / 100) * (1 << 32))  # of the upper 32 bits
+    buckets = max(1, total * top // (BUCKET_SHINGLES << 32))
+
+    def dealt(ids: np.ndarray, hashes: np.ndarray) -> Iterator[pa.RecordBatch]:
+        # What many documents hold is sent with its smallest and its largest id alone.
+        order = np.argsort(hashes, kind="stable")
+        starts = np.flatnonzero(np.concatenate(([True], hashes[order][1:] != hashes[order][:-1])))
+        least, most = (f.reduceat(ids[order], starts) for f in (np.minimum, np.maximum))
+        sizes = np.diff(np.append(starts, len(order)))
+        kept = np.empty(len(order), bool)
+        kept[order] = (ids[order] == np.repeat(least, sizes)) | (ids[order] == np.repeat(most, sizes))
+        ids, hashes = ids[kept], hashes[kept]
+        bucket = ((hashes >> np.uint64(32)) * np.uint64(buckets) // np.uint64(top)).astype(np.int64)
+        order = np.argsort(bucket, kind="stable")
+        ids, hashes, bucket = ids[order], hashes[order].astype(np.uint32), bucket[order]
+        cuts = np.flatnonzero(np.concatenate(([True], bucket[1:] != bucket[:-1], [True])))
+        for a, b in zip(cuts[:-1], cuts[1:]):
+            runs = np.flatnonzero(np.concatenate(([True], ids[a + 1 : b] != ids[a : b - 1])))
+            columns = [ids[a:b][runs].tobytes(), np.diff(np.append(runs, b - a)).astype(np.int32).tobytes(), hashes[a:b].tobytes()]
+            yield pa.RecordBatch.from_arrays([pa.array([int(bucket[a])]), *(pa.array([c], pa.binary()) for c in columns)], ["bucket", "ids", "runs", "hashes"])
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        ids, hashes, count = [], [], 0
+        for nodes, found in sets_of(batches, words, likely.value):
+            found = [s[: np.searchsorted(s, np.uint64((top << 32) - 1))] for s in found]
+            ids.append(np.repeat(nodes.to_numpy(), [len(s) for s in found]))
+            hashes += found
+            count += len(ids[-1])
+            if count >= DEALT_SHINGLES:
+                yield from dealt(np.concatenate(ids), np.concatenate(hashes))
+                ids, hashes, count = [], [], 0
+        if count:
+            yield from dealt(np.concatenate(ids), np.concatenate(hashes))
+
+    def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        current, rows = None, []
+        for batch in batches:
+            for bucket, *row in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+                if bucket != current and rows:
+                    yield single(rows)
+                    rows = []
+                current = bucket
+                rows.append(row)
+        if rows:
+            yield single(rows)
+
+    def single(rows: list[list[bytes]]) -> pa.RecordBatch:
+        ids = np.concatenate([np.repeat(np.frombuffer(ids, np.int64), np.frombuffer(runs, np.int32)) for ids, runs, _ in rows])
+        hashes = np.concatenate([np.frombuffer(row[2], np.uint32) for row in rows])
+        keys = np.sort((hashes.astype(np.uint64) << np.uint64(32)) | np.arange(len(hashes), dtype=np.uint64))
+        ids, hashes = ids[(keys & np.uint64(0xFFFFFFFF)).astype(np.int64)], keys >> np.uint64(32)
+        starts = np.flatnonzero(np.concatenate(([True], hashes[1:] != hashes[:-1])))
+        least, most = (f.reduceat(ids, starts) for f in (np.minimum, np.maximum))
+        owners, counts = np.unique(least[least == most], return_counts=True)
+        return pa.RecordBatch.from_arrays([pa.array(owners), pa.array(counts.astype(np.int64))], ["id", "single"])
+
+    met = texts.mapInArrow(deal, "bucket long, ids binary, runs binary, hashes binary").repartition(buckets, "bucket")
+    return met.sortWithinPartitions("bucket").mapInArrow(meet, "id long, single long").groupBy("id").agg(F.sum("single").alias("single"))
+
+
+def count_shingles(texts: DataFrame, likely: Broadcast, words: int) -> np.ndarray:
     """How common the shingles of each counter are, as twice the logarithm of their number."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(COUNTERS, np.int32)
-        for batch in batches:
-            for part in text_slices(batch.column(0)):
-                found = np.concatenate(list(shingle_sets(part, words)))
-                np.add.at(counts, (found >> np.uint64(42)).astype(np.int64), 1)
+        for _, sets in sets_of(batches, words, likely.value):
+            np.add.at(counts, (np.concatenate(sets) >> np.uint64(42)).astype(np.int64), 1)
         # Most counts of a task are tiny, so bytes do, and they shrink well.
         blocks = np.minimum(counts, 255).astype(np.uint8).reshape(_COUNTER_BLOCKS, -1)
         packed = pa.array([zlib.compress(block.tobytes(), 1) for block in blocks], pa.binary())
@@ -259,7 +335,6 @@ def similar_groups(
     spark = documents.sparkSession
     ship_package(spark)
     texts = documents.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).cast("string").alias("text"))
-    told = spark.sparkContext.broadcast(count_shingles(texts.select("text"), words))
 
     # All passes give their rows slice by slice, so that a worker never holds a whole batch's shingles.
     def profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -267,45 +342,41 @@ def similar_groups(
             for part in text_slices(batch.column(1)):
                 found = list(shingle_sets(part, words))
                 classes = [hashlib.blake2b(s.tobytes(), digest_size=16).digest() if len(s) else None for s in found]
-                columns = [pa.array([len(s) for s in found], pa.int64()), pa.array(classes, pa.binary()), _lists([prefix(s, 0, told.value, percent) for s in found])]
-                ids = batch.column(0).slice(part.first_row, part.rows)
-                yield pa.RecordBatch.from_arrays([ids, *columns], ["id", "n_shingles", "class", "firsts"])
+                columns = [batch.column(0).slice(part.first_row, part.rows), pa.array([len(s) for s in found], pa.int64()), pa.array(classes, pa.binary())]
+                yield pa.RecordBatch.from_arrays(columns, ["id", "n_shingles", "class"])
 
-    profiles = stored(texts.mapInArrow(profile, "id long, n_shingles long, class binary, firsts array<long>"), "profiles")
+    profiles = stored(texts.mapInArrow(profile, "id long, n_shingles long, class binary"), "profiles")
     classes = stored(
         profiles.where("class is not null and id is not null").groupBy("class").agg(F.min("id").alias("node")), "classes"
     )
+    texts = texts.where("id is not null")
 
-    # First order: documents that share a prefix shingle with another.
-    leaders = profiles.join(classes.select(F.col("node").alias("id")), "id", "left_semi")
-    same = Window.partitionBy("shingle")
-    shared = (
-        leaders.select("id", F.explode("firsts").alias("shingle"))
-        .select("id", F.min("id").over(same).alias("least"), F.max("id").over(same).alias("most"))
-        .where("least < most").select("id").distinct()
-    )
-    shared = stored(shared, "shared")
+    # First order: documents whose prefix holds more than shingles of their own. A repeated id stays open.
+    leaders = profiles.where("class is not null").join(classes.select(F.col("node").alias("id")).distinct(), "id", "left_semi")
+    leaders = leaders.groupBy("id").agg(F.max("n_shingles").alias("n"), F.count_distinct("class").alias("texts"))
+    likely = spark.sparkContext.broadcast(build_filter(classes, "node"))
+    single = single_shingles(texts, likely, words, percent, profiles.agg(F.sum("n_shingles")).first()[0] or 0)
+    needed = F.col("n") - F.ceil(F.col("n") * percent / 100) + 1
+    shared = stored(leaders.join(single, "id", "left").where((F.coalesce("single", F.lit(0)) < needed) | (F.col("texts") > 1)).select("id"), "shared")
+    likely = spark.sparkContext.broadcast(build_filter(shared, "id"))
+    told = spark.sparkContext.broadcast(count_shingles(texts, likely, words))
 
-    def profiles_of(ids: DataFrame, columns: Callable[[list[np.ndarray]], list[pa.Array]], schema: str) -> DataFrame:
-        """What ``columns`` makes of the sets of these documents and, harmlessly, of a few others."""
-        likely = spark.sparkContext.broadcast(build_filter(ids, "id"))
+    def profiles_of(likely: Broadcast, columns: Callable[[list[np.ndarray]], list[pa.Array]], schema: str) -> DataFrame:
+        """What ``columns`` makes of the sets of the documents in a filter."""
 
         def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                batch = batch.filter(pa.array(likely.value.may_contain(batch.column(0).to_numpy())))
-                for part in text_slices(batch.column(1)):
-                    made = columns(list(shingle_sets(part, words)))
-                    yield pa.RecordBatch.from_arrays([batch.column(0).slice(part.first_row, part.rows), *made], names)
+            for ids, sets in sets_of(batches, words, likely.value):
+                yield pa.RecordBatch.from_arrays([ids, *columns(sets)], names)
 
         names = [column.split()[0] for column in schema.split(", ")]
-        return texts.where("id is not null").mapInArrow(read, schema)
+        return texts.mapInArrow(read, schema)
 
     def second_prefixes(found: list[np.ndarray]) -> list[pa.Array]:
         samples = pa.array([sample(s) for s in found], pa.list_(pa.int16()))
         return [pa.array([len(s) for s in found], pa.int64()), _lists([prefix(s, 1, told.value, percent) for s in found]), samples]
 
     # Second order: one list per shingle; lists with equal members count once.
-    seconds = stored(profiles_of(shared, second_prefixes, "id long, size long, firsts array<long>, sample array<smallint>"), "seconds")
+    seconds = stored(profiles_of(likely, second_prefixes, "id long, size long, firsts array<long>, sample array<smallint>"), "seconds")
     members = seconds.select("id", F.explode("firsts").alias("list"), "size")
     lists = stored(distinct_lists(members, ["list"]).withColumnRenamed("first", "leader"), "lists")
     merged = stored(members.join(lists, "list").select("leader", "id", "size").distinct(), "merged")
@@ -342,7 +413,8 @@ def similar_groups(
         return [pa.array([len(s) for s in found], pa.int64()), _lists(found)]
 
     # Whole sets are large: they are made again from the texts, and only for documents in a list.
-    sets = profiles_of(meetings.select("id").distinct(), whole_sets, "id long, size long, shingles array<long>")
+    listed = spark.sparkContext.broadcast(build_filter(meetings.select("id").distinct(), "id"))
+    sets = profiles_of(listed, whole_sets, "id long, size long, shingles array<long>")
     # A repeated id can have an empty text beside another one.
     together = side_by_side(sets.where("size > 0").join(meetings, "id"), parts)
     groups = connected_components(together.mapInArrow(link, "a long, b long"))
