@@ -42,17 +42,14 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group that shares 80 of 100 five-word shingles.
+    """Keep the first row of each group of documents that share 80 of 100 five-word shingles.
 
-    Of rows that repeat an id one stays; rows without an id stay.
+    Rows are told apart by their place, so repeated or missing ids lose no text.
     """
-    groups = jaccard.similar_groups(docs)
-    others = groups.where("doc_id is not null and doc_id <> component_id").select("doc_id").distinct()
-    repeated = docs.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").select("doc_id")
-    kept = docs.join(stored(others, "copies"), "doc_id", "left_anti")
-    repeated = stored(repeated, "repeated")
-    once = kept.join(repeated, "doc_id", "left_anti").select(*docs.columns)
-    return once.union(kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(*docs.columns))
+    rows = stored(docs.withColumn("_row", F.monotonically_increasing_id()), "rows")
+    groups = jaccard.similar_groups(rows, id_column="_row")
+    others = stored(groups.where("_row <> component_id").select("_row"), "copies")
+    return rows.join(others, "_row", "left_anti").select(*docs.columns)
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -136,7 +136,8 @@ def _unpacked(row: dict[str, bytes]) -> dict[str, np.ndarray]:
 def _in_order(rows: DataFrame, count: int, most: int) -> DataFrame:
     """Rows side by side by label, then by their first component; ids spread equal rows."""
     keys = ["label", F.col("vector")[0], "id"]
-    return rows.repartitionByRange(max(1, math.ceil(count / (16 * most))), *keys).sortWithinPartitions(*keys)
+    partitions = max(1, math.ceil(count / (16 * most)))
+    return rows.repartitionByRange(partitions, *keys).coalesce(partitions).sortWithinPartitions(*keys)
 
 
 class VectorForest:

@@ -32,6 +32,7 @@ from kestrel.llm.bloom import BloomFilter, build_filter
 from kestrel.llm.components import connected_components
 from kestrel.llm.storage import stored
 from kestrel.llm.text_bytes import NOT_BLANK, TextSlice, gram_hashes, scramble, text_slices, word_hashes, word_spans
+from kestrel.llm.workers import frugal
 from kestrel.session import ship_package
 
 # Counters of the rarity table. More shingles than counters only blur the order.
@@ -45,8 +46,8 @@ LIST_SHINGLES = 400_000
 MEETING = ["leader", "low", "high"]
 _SAMPLED = np.uint64(1 << 62)
 # Shingles that a task sorts at a time before it sends them, and those that meet in one bucket, about.
-DEALT_SHINGLES = 1 << 20
-BUCKET_SHINGLES = 1 << 21
+DEALT_SHINGLES = 1 << 19
+BUCKET_SHINGLES = 1 << 20
 
 
 def shingle_sets(part: TextSlice, words: int) -> Iterator[np.ndarray]:
@@ -147,8 +148,8 @@ def single_shingles(texts: DataFrame, likely: Broadcast, words: int, percent: in
         owners, counts = np.unique(least[least == most], return_counts=True)
         return pa.RecordBatch.from_arrays([pa.array(owners), pa.array(counts.astype(np.int64))], ["id", "single"])
 
-    met = texts.mapInArrow(deal, "bucket long, ids binary, runs binary, hashes binary").repartition(buckets, "bucket")
-    return met.sortWithinPartitions("bucket").mapInArrow(meet, "id long, single long").groupBy("id").agg(F.sum("single").alias("single"))
+    met = texts.mapInArrow(frugal(deal), "bucket long, ids binary, runs binary, hashes binary").repartition(buckets, "bucket")
+    return met.sortWithinPartitions("bucket").mapInArrow(frugal(meet), "id long, single long").groupBy("id").agg(F.sum("single").alias("single"))
 
 
 def count_shingles(texts: DataFrame, likely: Broadcast, words: int) -> np.ndarray:
@@ -172,7 +173,7 @@ def count_shingles(texts: DataFrame, likely: Broadcast, words: int) -> np.ndarra
         kinds = [(2 * np.log2(total + 1)).astype(np.uint8).tobytes() for total in sums.values()]
         yield pa.RecordBatch.from_arrays([pa.array(list(sums), pa.int64()), pa.array(kinds, pa.binary())], ["block", "kinds"])
 
-    counted = texts.mapInArrow(count, "block long, counts binary").repartition("block").mapInArrow(add, "block long, kinds binary")
+    counted = texts.mapInArrow(frugal(count), "block long, counts binary").repartition("block").mapInArrow(frugal(add), "block long, kinds binary")
     rarity = np.zeros((_COUNTER_BLOCKS, _BLOCK_COUNTERS), np.uint8)
     for row in counted.toLocalIterator():
         rarity[row.block] = np.frombuffer(row.kinds, np.uint8)
@@ -345,7 +346,7 @@ def similar_groups(
                 columns = [batch.column(0).slice(part.first_row, part.rows), pa.array([len(s) for s in found], pa.int64()), pa.array(classes, pa.binary())]
                 yield pa.RecordBatch.from_arrays(columns, ["id", "n_shingles", "class"])
 
-    profiles = stored(texts.mapInArrow(profile, "id long, n_shingles long, class binary"), "profiles")
+    profiles = stored(texts.mapInArrow(frugal(profile), "id long, n_shingles long, class binary"), "profiles")
     classes = stored(
         profiles.where("class is not null and id is not null").groupBy("class").agg(F.min("id").alias("node")), "classes"
     )
@@ -369,7 +370,7 @@ def similar_groups(
                 yield pa.RecordBatch.from_arrays([ids, *columns(sets)], names)
 
         names = [column.split()[0] for column in schema.split(", ")]
-        return texts.mapInArrow(read, schema)
+        return texts.mapInArrow(frugal(read), schema)
 
     def second_prefixes(found: list[np.ndarray]) -> list[pa.Array]:
         samples = pa.array([sample(s) for s in found], pa.list_(pa.int16()))
@@ -400,7 +401,7 @@ def similar_groups(
 
     parts = [*MEETING, "part"]
     sampled = side_by_side(meetings.join(seconds.select("id", "size", "sample"), "id"), MEETING)
-    close = stored(sampled.mapInArrow(split, "id long, size long, leader long, low long, high long, part long"), "close")
+    close = stored(sampled.mapInArrow(frugal(split), "id long, size long, leader long, low long, high long, part long"), "close")
     meetings = stored(close.drop("size").distinct().join(distinct_lists(close, parts).select(*parts), parts, "left_semi"), "meetings")
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -417,7 +418,7 @@ def similar_groups(
     sets = profiles_of(listed, whole_sets, "id long, size long, shingles array<long>")
     # A repeated id can have an empty text beside another one.
     together = side_by_side(sets.where("size > 0").join(meetings, "id"), parts)
-    groups = connected_components(together.mapInArrow(link, "a long, b long"))
+    groups = connected_components(together.mapInArrow(frugal(link), "a long, b long"))
 
     class_groups = classes.join(stored(groups, "groups"), "node", "left").select("class", F.coalesce("component", "node").alias("component_id"))
     own_class = F.coalesce("class", F.col("id").cast("string").cast("binary"))  # spreads documents without words

@@ -98,16 +98,17 @@ class LanguageModel:
 def train(documents: DataFrame, max_texts: int = MAX_TEXTS_PER_LANGUAGE) -> LanguageModel:
     """Bundle prototypes from ``text`` and ``lang``; rows where either is null teach nothing.
 
-    Of more than ``max_texts`` texts of a language, a sample by the hash of the text is used.
+    Of more than ``max_texts`` texts of a language, a sample is used, drawn row by row: equal texts
+    are drawn apart.
     """
     spark = documents.sparkSession
     ship_package(spark)
-    known = documents.where("text is not null and lang is not null").select("lang", "text")
+    known = documents.select("lang", "text", F.monotonically_increasing_id().alias("row")).where("text is not null and lang is not null")
     sizes = {r.lang: r["count"] for r in documents.where("text is not null and lang is not null").groupBy("lang").count().collect()}
     if not sizes:
         return LanguageModel([], np.zeros((0, DIMENSIONS), np.float32))
     share = F.create_map(*[F.lit(x) for lang, n in sizes.items() for x in (lang, min(1.0, max_texts / n))])
-    known = known.where(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < share[F.col("lang")] * (1 << 20))
+    known = known.where(F.pmod(F.xxhash64("text", "row"), F.lit(1 << 20)) < share[F.col("lang")] * (1 << 20))
 
     def bundle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums: dict[str, np.ndarray] = {}
@@ -122,7 +123,7 @@ def train(documents: DataFrame, max_texts: int = MAX_TEXTS_PER_LANGUAGE) -> Lang
             columns = [pa.array([lang] * DIMENSIONS), pa.array(np.arange(DIMENSIONS, dtype=np.int32)), pa.array(total)]
             yield pa.RecordBatch.from_arrays(columns, ["lang", "dimension", "total"])
 
-    sums = known.mapInArrow(bundle, "lang string, dimension int, total double").groupBy("lang", "dimension").agg(F.sum("total").alias("total"))
+    sums = known.drop("row").mapInArrow(bundle, "lang string, dimension int, total double").groupBy("lang", "dimension").agg(F.sum("total").alias("total"))
     languages = sorted(sizes)
     prototypes = np.zeros((len(languages), DIMENSIONS), np.float32)
     for r in sums.collect():

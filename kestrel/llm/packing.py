@@ -14,21 +14,23 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import tiktoken
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kestrel.llm.bpe import read_tokenizer
 from kestrel.llm.storage import stored
 from kestrel.llm.vocabulary import SPLIT_PATTERN, TextEncoder, Vocabulary
+from kestrel.llm.workers import frugal
 
 SEQUENCE_TOKENS = 2048
 # Pieces that one task packs at a time: some megabytes.
 PARTITION_PIECES = 100_000
 MAX_ROUNDS = 8
 # Token ids that one batch of pieces holds, about.
-BATCH_BYTES = 16 << 20
+BATCH_BYTES = 4 << 20
 
 
 @lru_cache(2)
@@ -40,7 +42,7 @@ def _encoder(tokenizer_json: str) -> TextEncoder:
 
 def cut_documents(
     documents: DataFrame, id_column: str = "doc_id", text_column: str = "text",
-    capacity: int = SEQUENCE_TOKENS, separator: int = 0, tokenizer_path: str | None = None,
+    capacity: int = SEQUENCE_TOKENS, separator: int = 0, tokenizer_path: str | None = None, compact: bool = False,
 ) -> DataFrame:
     """Tokenize documents, end each with a separator, and cut those longer than ``capacity``.
 
@@ -48,6 +50,7 @@ def cut_documents(
     ``length`` and ``ids``, its token ids as a binary of little-endian unsigned 32-bit integers.
     Only the first piece of a cut document may be shorter than ``capacity``. A null or empty
     text is a separator alone; repeated rows and null ids are documents of their own.
+    If ``compact``, the ids of a document take two bytes each where all fit; ``whole_ids`` widens them.
     """
     tokenizer = read_tokenizer(documents.sparkSession, tokenizer_path)
     end = separator.to_bytes(4, "little")
@@ -58,10 +61,12 @@ def cut_documents(
             found, size = [], 0
             for row, text in enumerate(batch.column(1)):
                 ids = encode(text.as_py()) + end
-                total, start, piece = len(ids) // 4, 0, 0
+                total, start, piece, width = len(ids) // 4, 0, 0, 4
+                if compact and (numbers := np.frombuffer(ids, "<u4")).max() < 1 << 16:
+                    ids, width = numbers.astype("<u2").tobytes(), 2
                 while start < total:
                     length = (total - start) % capacity or capacity
-                    found.append((row, piece, start, length, ids[4 * start : 4 * (start + length)]))
+                    found.append((row, piece, start, length, ids[width * start : width * (start + length)]))
                     start, piece = start + length, piece + 1
                 size += len(ids)
                 if size >= BATCH_BYTES:
@@ -78,11 +83,22 @@ def cut_documents(
 
     kind = documents.schema[id_column].dataType.simpleString()
     cuts = documents.select(F.col(id_column).alias("id"), F.col(text_column).cast("string").alias("text")).mapInArrow(
-        cut, f"id {kind}, piece int, start long, length long, ids binary"
+        frugal(cut), f"id {kind}, piece int, start long, length long, ids binary"
     )
     return cuts.withColumnRenamed("id", id_column)
 
 
+def whole_ids(ids: Column, length: Column) -> Column:
+    """Ids of two bytes each as little-endian unsigned 32-bit integers; those of four bytes stay."""
+
+    @F.arrow_udf("binary")
+    def widen(rows: pa.Array, lengths: pa.Array) -> pa.Array:
+        narrow = pc.equal(pc.binary_length(rows), pc.multiply(lengths, 2)).to_pylist()
+        return pa.array([np.frombuffer(r, "<u2").astype("<u4").tobytes() if short else r for r, short in zip(rows.to_pylist(), narrow)], pa.binary())
+
+    return widen(ids, length)
+
+
 def lower_bound(lengths: np.ndarray, capacity: int) -> float:
     """Bins that any packing needs: the greatest sum of a dual-feasible function over the lengths."""
     counts = np.bincount(lengths, minlength=capacity + 1).astype(float)
@@ -163,7 +179,7 @@ def pack(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, partition_pieces: i
         final = partitions == 1 or this_round == MAX_ROUNDS - 1
         partitions = needed if final else partitions
         placed = left.repartition(partitions).mapInArrow(
-            pack_partition(this_round, final), types + ", sequence_id long, offset long, settled boolean"
+            frugal(pack_partition(this_round, final)), types + ", sequence_id long, offset long, settled boolean"
         )
         placed = stored(placed, "packed")
         done.append(placed.where("settled").drop("settled"))
@@ -182,10 +198,10 @@ def pack_documents(documents: DataFrame, tokenizer_path: str | None = None) -> D
     One row per piece, as ``cut_documents`` makes them, with its place: a sequence is the ``ids``
     of its pieces by ``offset``. Only lengths are packed; the ids join their places at the end.
     """
-    cuts = cut_documents(documents, tokenizer_path=tokenizer_path)
+    cuts = cut_documents(documents, tokenizer_path=tokenizer_path, compact=True)
     pieces = stored(cuts.withColumn("_row", F.monotonically_increasing_id()), "pieces")
     places = pack(pieces.select("_row", "length")).drop("length")
-    return pieces.join(places, "_row").drop("_row")
+    return pieces.join(places, "_row").drop("_row").withColumn("ids", whole_ids(F.col("ids"), F.col("length")))
 
 
 def pack_all_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -23,6 +23,8 @@ from kestrel.session import ship_package
 BLOCK_ROWS = 1024
 PACK_ROWS = 512
 MAX_PIVOTS = 128
+# Pairs of a pack of queries and a block of candidates that one task compares.
+TASK_PAIRS = 16
 # Vectors that pivots are chosen from.
 PIVOT_SAMPLE = 2048
 _VECTOR = "id long, vector array<double>"
@@ -118,7 +120,8 @@ def top_inner_products(queries: DataFrame, candidates: DataFrame, k: int = 20) -
 
     def in_blocks(table: DataFrame, count: int, most: int, lift: bool) -> DataFrame:
         ordered = table.mapInArrow(keyed(lift), "id long, pivot long, distance double, vector binary")
-        ordered = ordered.repartitionByRange(max(1, math.ceil(count / (32 * most))), "pivot", "distance", "id").sortWithinPartitions("pivot", "distance", "id")
+        partitions = max(1, math.ceil(count / (32 * most)))
+        ordered = ordered.repartitionByRange(partitions, "pivot", "distance", "id").coalesce(partitions).sortWithinPartitions("pivot", "distance", "id")
         cut = ordered.mapInArrow(blocks(most), "pivot long, near double, far double, ids array<long>, vectors binary")
         return stored(cut.withColumn("block", F.monotonically_increasing_id()), "blocks")
 
@@ -139,8 +142,9 @@ def top_inner_products(queries: DataFrame, candidates: DataFrame, k: int = 20) -
                 yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["query_id", "id", "score"])
 
     def visit(pairs: DataFrame) -> DataFrame:
+        pairs = stored(pairs, "pairs")
         visited = pairs.join(packs.select("pack", "query_ids", "queries"), "pack").join(index.select("block", "ids", "vectors"), "block")
-        found = visited.select("query_ids", "queries", "ids", "vectors").repartition(max(1, min(1000, rows * asked // 10**7))).mapInArrow(best, "query_id long, id long, score long")
+        found = visited.select("query_ids", "queries", "ids", "vectors").repartition(max(1, math.ceil(pairs.count() / TASK_PAIRS))).mapInArrow(best, "query_id long, id long, score long")
         by_query = Window.partitionBy("query_id").orderBy(F.desc("score"), "id")
         return found.withColumn("rank", F.row_number().over(by_query)).where(F.col("rank") <= k)
 

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kestrel.llm.text_bytes import ALPHANUMERIC, TextSlice, gram_hashes, text_slices, word_hashes, word_spans
+from kestrel.llm.workers import frugal
 from kestrel.session import ship_package
 
 BUCKETS = 1 << 20
@@ -114,8 +115,8 @@ def train(documents: DataFrame, labels: DataFrame, max_documents: int = MAX_TRAI
         yield pa.RecordBatch.from_arrays(columns, ["features", "weights", "intercept"])
 
     sample = documents.where("text is not null").select("doc_id", "text").join(labels, "doc_id").select("toxic", "text")
-    examples = sample.mapInArrow(features, "toxic double, features binary").repartition(1).sortWithinPartitions("features", "toxic")
-    fitted = examples.mapInArrow(fit, "features array<long>, weights array<double>, intercept double").first()
+    examples = sample.mapInArrow(frugal(features), "toxic double, features binary").repartition(1).sortWithinPartitions("features", "toxic")
+    fitted = examples.mapInArrow(frugal(fit), "features array<long>, weights array<double>, intercept double").first()
     if fitted is None:
         return ToxicityModel(np.zeros(0, np.int64), np.zeros(0), 0.0)
     return ToxicityModel(np.array(fitted.features, np.int64), np.array(fitted.weights), fitted.intercept)

@@ -142,7 +142,7 @@ def first_records(candidates: DataFrame) -> dict[str, list[tuple[int, int, int]]
 
 
 def read_warc(spark: SparkSession, path: str) -> DataFrame:
-    """The records of uncompressed archives: ``file``, ``offset``, ``type``, ``id``, ``uri``, ``refers_to``, ``payload``.
+    """The records of uncompressed archives: ``file``, ``offset``, ``type``, ``id``, ``uri``, ``refers_to``, ``digest``, ``payload``.
 
     ``payload`` is binary. Ids lose the brackets that ``write_warc`` gives them. A file is read up to
     where its chain of records breaks off; a record that the file's end cuts short has what is left.
@@ -156,7 +156,7 @@ def read_warc(spark: SparkSession, path: str) -> DataFrame:
         bases[row.file, row.split] = at.get(row.file, 0)
         at[row.file] = bases[row.file, row.split] + row.length
     told = spark.sparkContext.broadcast((bases, first_records(candidates)))
-    headers = ["type", "id", "uri", "refers_to"]
+    headers = ["type", "id", "uri", "refers_to", "digest"]
     names = ["file", "offset", *headers, "place", "payload", "whole"]
 
     def parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -176,24 +176,24 @@ def read_warc(spark: SparkSession, path: str) -> DataFrame:
                 owner, end = place, place + start + length + 4 + len(MAGIC)
                 following = end
                 ids = [told_headers.get(h, "").removeprefix(_ID_START).removesuffix(_ID_END) or None for h in ("warc-record-id", "warc-refers-to")]
-                own = [told_headers.get("warc-type"), ids[0], told_headers.get("warc-target-uri"), ids[1]]
+                own = [told_headers.get("warc-type"), ids[0], told_headers.get("warc-target-uri"), ids[1], told_headers.get("warc-payload-digest")]
                 body = chunk[start : start + length]
                 rows.append([file, owner - len(MAGIC), *own, place, body, len(body) == length])
             elif owner is not None and place < end:
                 # Inside a payload: the magic before this chunk belongs to it too.
                 body = (MAGIC + chunk)[: end - 4 - len(MAGIC) - (place - len(MAGIC))]
-                rows.append([file, owner - len(MAGIC), None, None, None, None, place, body, False])
+                rows.append([file, owner - len(MAGIC), *[None] * 5, place, body, False])
             else:
                 continue
-            size += len(rows[-1][7])
+            size += len(rows[-1][8])
             if size > 1 << 22:
                 yield pa.RecordBatch.from_pylist([dict(zip(names, r, strict=True)) for r in rows], schema)
                 rows, size = [], 0
         yield pa.RecordBatch.from_pylist([dict(zip(names, r, strict=True)) for r in rows], schema)
 
-    kinds = [pa.string(), pa.int64(), *[pa.string()] * 4, pa.int64(), pa.binary(), pa.bool_()]
+    kinds = [pa.string(), pa.int64(), *[pa.string()] * 5, pa.int64(), pa.binary(), pa.bool_()]
     schema = pa.schema(list(zip(names, kinds, strict=True)))
-    found = chunks.mapInArrow(parts, "file string, offset long, type string, id string, uri string, refers_to string, place long, payload binary, whole boolean")
+    found = chunks.mapInArrow(parts, "file string, offset long, type string, id string, uri string, refers_to string, digest string, place long, payload binary, whole boolean")
     columns = ["file", "offset", *headers, "payload"]
     pieces = F.transform(F.sort_array(F.collect_list(F.struct("place", "payload"))), lambda x: x["payload"])
     joined = F.aggregate(pieces, F.lit(b""), lambda a, b: F.concat(a, b))
@@ -202,28 +202,34 @@ def read_warc(spark: SparkSession, path: str) -> DataFrame:
 
 
 def revisits(pages: DataFrame, least_bytes: int = 1000) -> DataFrame:
-    """``page_id`` and ``refers_to`` of pages whose payload, of ``least_bytes`` or more, a page with a larger id repeats.
+    """``page_id``, ``digest`` and ``refers_to`` of pages whose payload, of ``least_bytes`` or more, a page with a larger id repeats.
 
-    Rows that repeat the largest id are no revisits.
+    ``pages`` has ``page_id`` and the payload's ``digest`` and ``size``. Rows that repeat the largest id are no revisits.
     """
-    digests = pages.where(F.octet_length("html") >= least_bytes).select("page_id", F.sha1(F.col("html").cast("binary")).alias("digest"))
-    digests = stored(digests, "digests")
+    digests = stored(pages.where(F.col("size") >= least_bytes).select("page_id", "digest"), "digests")
     repeated = digests.groupBy("digest").agg(F.max("page_id").alias("refers_to"), F.count("*").alias("n")).where("n > 1")
-    return digests.join(repeated, "digest").where("page_id < refers_to").select("page_id", "refers_to").distinct()
+    return digests.join(repeated, "digest").where("page_id < refers_to").select("page_id", "digest", "refers_to").distinct()
 
 
 def archive_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Archive every page, repeated payloads as revisits, then read the archives and describe each record."""
-    pages = spark.read.parquet(f"{tables_dir}/pages.parquet").select("page_id", "url", "html")
-    records = pages.join(stored(revisits(pages), "revisits"), "page_id", "left")
+    """Archive every page, repeated payloads as revisits, then read the archives and describe each record.
+
+    Pages that repeat an id are told apart by the digests of their payloads.
+    """
+    payload = F.coalesce("html", F.lit("")).cast("binary")
+    pages = spark.read.parquet(f"{tables_dir}/pages.parquet").select(
+        "page_id", "url", "html", F.sha1(payload).alias("digest"), F.octet_length(payload).cast("long").alias("size")
+    )
+    records = pages.join(stored(revisits(pages), "revisits"), ["page_id", "digest"], "left")
     path = fresh_path(spark, "warc")
     write_warc(records.select(F.col("page_id").alias("id"), F.col("url").alias("uri"), F.col("html").alias("payload"), "refers_to"), path)
 
     read = read_warc(spark, path).select(
         F.col("id").cast("long").alias("page_id"), F.octet_length("payload").cast("long").alias("payload_bytes"),
-        F.sha1("payload").alias("payload_digest"), F.col("type").alias("record_type"), F.col("refers_to").cast("long").alias("refers_to"),
+        F.sha1("payload").alias("payload_digest"), F.col("type").alias("record_type"), F.col("refers_to").cast("long").alias("refers_to"), "digest",
     )
     read = stored(read, "records")
-    originals = read.where("record_type = 'response'").select(F.col("page_id").alias("refers_to"), F.col("payload_bytes").alias("b"), F.col("payload_digest").alias("d"))
-    again = read.where("record_type = 'revisit'").join(originals.dropDuplicates(["refers_to"]), "refers_to")
-    return read.where("record_type = 'response'").union(again.select("page_id", "b", "d", "record_type", "refers_to"))
+    responses, again = read.where("record_type = 'response'"), read.where("record_type = 'revisit'")
+    originals = responses.select(F.col("page_id").alias("refers_to"), F.concat(F.lit("sha1:"), "payload_digest").alias("digest"), F.col("payload_bytes").alias("bytes"))
+    found = again.join(originals.distinct(), ["refers_to", "digest"]).select("page_id", "bytes", F.substring("digest", 6, 40), "record_type", "refers_to")
+    return responses.drop("digest").union(found)

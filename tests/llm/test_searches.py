@@ -1,5 +1,8 @@
 """URL rules, exact top scores and archives on small made-up rows."""
 
+import hashlib
+from collections import Counter
+
 import numpy as np
 from pyspark.sql import functions as F
 
@@ -71,7 +74,20 @@ def test_archives_come_back_whole_from_small_splits(spark):
         assert len(found) == 300 and {r.id: (bytes(r.payload), r.refers_to) for r in found} == wanted
 
 
-def test_repeated_payloads_become_revisits(spark):
-    long, short = "x" * 1000, "y" * 999
-    pages = spark.createDataFrame([(1, long), (5, long), (3, long), (5, long), (2, short), (4, short), (6, None), (None, long)], "page_id long, html string")
-    assert sorted((r.page_id, r.refers_to) for r in warc.revisits(pages).collect()) == [(1, 5), (3, 5)]
+def test_repeated_payloads_become_revisits(spark, scratch_dir):
+    # One page id stands for four payloads, and rows repeat.
+    long, short, other = "x" * 1000, "y" * 999, "é" * 600
+    rows = [(1, long), (5, long), (3, long), (5, long), (5, other), (5, short), (4, other), (2, short), (6, None), (5, None), (1, other)]
+    spark.createDataFrame([(k, f"http://x/{k}", html) for k, html in rows], "page_id long, url string, html string").write.parquet(f"{scratch_dir}/pages.parquet")
+    found = Counter((r.page_id, r.payload_digest, r.payload_bytes, r.record_type, r.refers_to) for r in warc.archive_pages(spark, scratch_dir).collect())
+
+    def record(page, html, refers_to=None):
+        payload = (html or "").encode()
+        return page, hashlib.sha1(payload).hexdigest(), len(payload), "revisit" if refers_to else "response", refers_to
+
+    assert found == Counter(record(k, html, 5 if html in (long, other) and k != 5 else None) for k, html in rows)
+
+
+def test_no_pages_make_no_records(spark, scratch_dir):
+    spark.createDataFrame([], "page_id long, url string, html string").write.parquet(f"{scratch_dir}/pages.parquet")
+    assert warc.archive_pages(spark, scratch_dir).count() == 0

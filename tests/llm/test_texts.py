@@ -165,3 +165,20 @@ def test_quality_measures(spark):
     assert found[5].n_repeat_words == found[5].n_words == 40_000
     verdicts = quality.measure(spark.createDataFrame(rows, SCHEMA)).select("doc_id", quality.verdict(F.col("measures")).alias("good")).collect()
     assert [r.doc_id for r in verdicts if r.good] == [4]
+
+
+def test_a_language_of_one_repeated_text_is_learned(spark):
+    rows = [(k, "the cat and the dog", "en", "x") for k in range(400)] + [(k, f"der Hund und die Katze {k}", "de", "x") for k in range(400)]
+    model = language.train(spark.createDataFrame(rows, SCHEMA), max_texts=40)
+    assert model.languages == ["de", "en"] and np.allclose(np.linalg.norm(model.prototypes, axis=1), 1, atol=1e-3)
+
+
+def test_near_duplicates_go_by_row(spark, sf01):
+    words = [f"w{k}" for k in range(60)]
+    text, near, other = " ".join(words), " ".join([*words[:-1], "end"]), " ".join(reversed(words))
+    # One id for unlike texts, copies without an id, and rows without text.
+    rows = [(1, text), (1, other), (2, near), (None, text), (None, other), (None, "alone"), (3, None), (3, None), (4, "")]
+    docs = spark.createDataFrame([(k, t, "en", "x") for k, t in rows], SCHEMA)
+    kept = Counter(r.text for r in corpus_pipeline.drop_near_duplicates(spark, docs, sf01).collect())
+    assert kept[text] + kept[near] == 1 and kept[other] == 1 and kept["alone"] == 1 and kept[None] == 2 and kept[""] == 1
+    assert corpus_pipeline.drop_near_duplicates(spark, docs.limit(0), sf01).count() == 0
