@@ -37,7 +37,8 @@ def test_encoding_equals_the_library_and_decodes_to_the_text(spark, frame, texts
 
 def test_pieces_cover_documents_and_fill_sequences_without_gaps(spark, frame, texts):
     placed = packing.pack(packing.stored(packing.cut_documents(frame, capacity=64), "pieces"), 64, partition_pieces=700).toPandas()
-    sizes = [len(Tokenizer.from_file(default_tokenizer_path()).encode(t or "", add_special_tokens=False).ids) + 1 for t in texts]
+    library = Tokenizer.from_file(default_tokenizer_path())
+    sizes = [len(library.encode(t or "", add_special_tokens=False).ids) + 1 for t in texts]
     assert placed.length.sum() == sum(sizes)
     assert (placed.piece == 0).sum() == len(texts)
     assert (placed[placed.piece > 0].length == 64).all()
