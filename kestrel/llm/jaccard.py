@@ -87,6 +87,20 @@ def sets_of(batches: Iterator[pa.RecordBatch], words: int, likely: BloomFilter)
             yield batch.column(0).slice(part.first_row, part.rows), list(shingle_sets(part, words))
 
 
+def gathered_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[list[list]]:
+    """The rows of sorted batches that share their first column, without it."""
+    current, rows = None, []
+    for batch in batches:
+        for key, *row in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+            if key != current and rows:
+                yield rows
+                rows = []
+            current = key
+            rows.append(row)
+    if rows:
+        yield rows
+
+
 def single_shingles(texts: DataFrame, likely: Broadcast, words: int, percent: int, total: int) -> DataFrame:
     """How many shingles each document (``id``) has that no other has, among a fixed part of all hashes.
 
@@ -127,15 +141,7 @@ def single_shingles(texts: DataFrame, likely: Broadcast, words: int, percent: in
             yield from dealt(np.concatenate(ids), np.concatenate(hashes))
 
     def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        current, rows = None, []
-        for batch in batches:
-            for bucket, *row in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-                if bucket != current and rows:
-                    yield single(rows)
-                    rows = []
-                current = bucket
-                rows.append(row)
-        if rows:
+        for rows in gathered_rows(batches):
             yield single(rows)
 
     def single(rows: list[list[bytes]]) -> pa.RecordBatch:
@@ -146,10 +152,23 @@ def single_shingles(texts: DataFrame, likely: Broadcast, words: int, percent: in
         starts = np.flatnonzero(np.concatenate(([True], hashes[1:] != hashes[:-1])))
         least, most = (f.reduceat(ids, starts) for f in (np.minimum, np.maximum))
         owners, counts = np.unique(least[least == most], return_counts=True)
-        return pa.RecordBatch.from_arrays([pa.array(owners), pa.array(counts.astype(np.int64))], ["id", "single"])
+        part = (scramble(owners.view(np.uint64)) % np.uint64(parts)).astype(np.int64)
+        found = [(k, owners[part == k].tobytes(), counts[part == k].astype(np.int32).tobytes()) for k in np.unique(part).tolist()]
+        return pa.RecordBatch.from_pylist([dict(zip(("part", "ids", "counts"), row)) for row in found], schema)
 
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in gathered_rows(batches):
+            ids, sums = np.zeros(0, np.int64), np.zeros(0, np.int64)
+            for more, counts in rows:
+                ids, place = np.unique(np.concatenate((ids, np.frombuffer(more, np.int64))), return_inverse=True)
+                sums = np.bincount(place, np.concatenate((sums, np.frombuffer(counts, np.int32))), len(ids)).astype(np.int64)
+            yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(sums)], ["id", "single"])
+
+    parts = buckets // 8 + 1
+    schema = pa.schema({"part": pa.int64(), "ids": pa.binary(), "counts": pa.binary()})
     met = texts.mapInArrow(frugal(deal), "bucket long, ids binary, runs binary, hashes binary").repartition(buckets, "bucket")
-    return met.sortWithinPartitions("bucket").mapInArrow(frugal(meet), "id long, single long").groupBy("id").agg(F.sum("single").alias("single"))
+    counted = met.sortWithinPartitions("bucket").mapInArrow(frugal(meet), "part long, ids binary, counts binary")
+    return counted.repartition(parts, "part").sortWithinPartitions("part").mapInArrow(frugal(add), "id long, single long")
 
 
 def count_shingles(texts: DataFrame, likely: Broadcast, words: int) -> np.ndarray:
