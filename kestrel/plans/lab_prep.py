@@ -10,6 +10,7 @@ from kestrel.operators import sampling as S
 from kestrel.operators import scaling as SC
 from kestrel.operators import stats as ST
 from kestrel.operators.prepare import flag_label
+from kestrel.operators.roles import coerce_roles, describe_roles
 from kestrel.schema import FLOWER_FEATURES, SONAR_FEATURES
 from kestrel.session import work_path
 from kestrel.sources.lab import sonar_quarantine, sonar_valid
@@ -104,3 +105,11 @@ STRATIFIED_KFOLD_ASSIGN_SQL = (
     + seeded_hash_sql("return_id", 42, ":kfold")
     + " AS h FROM sonar_returns)"
 )
+
+
+def coerce_roles_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """A typed training table of all sonar returns; the role and kind of every raw column are written beside it."""
+    raw = read_table(spark, tables_dir, "sonar_returns")
+    typed = coerce_roles(raw, "return_id", "label", SONAR_FEATURES)
+    describe_roles(raw, typed).write.parquet(f"{out_dir or work_path(spark, 'roles')}/roles")
+    return typed

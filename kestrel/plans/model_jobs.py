@@ -19,6 +19,7 @@ from kestrel.functions.arrays import classes_literal
 from kestrel.operators import classifiers as C
 from kestrel.operators import metrics as M
 from kestrel.operators import sampling as S
+from kestrel.operators.gaussian import fit_gaussian_classes
 from kestrel.plans.news_setup import time_split
 from kestrel.schema import FLOWER_FEATURES, SONAR_FEATURES
 from kestrel.sources.lab import flowers_complete, sonar_valid
@@ -303,6 +304,22 @@ def gaussian_nb_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def full_covariance_gaussian_job(spark: SparkSession, tables_dir: str, ridge: float = 0.01) -> DataFrame:
+    """Popularity of later articles from one Gaussian per class with a full covariance matrix.
+
+    ``log_odds`` above zero means popular. If all earlier articles are of one class, there are no odds and
+    every later one gets that class.
+    """
+    split = time_split(spark, tables_dir, "zscore")
+    model = fit_gaussian_classes(split.train, "popular", ridge=ridge)
+    truth = split.test.select("article_id", "popular")
+    if len(model.classes) == 1:
+        return truth.select("article_id", F.lit(None).cast("double").alias("log_odds"), F.lit(model.classes[0]).alias("predicted"), "popular")
+    odds = F.element_at("log_densities", 2) - F.element_at("log_densities", 1)
+    scored = model.score(split.test, "article_id").select("article_id", odds.alias("log_odds"))
+    return scored.join(truth, "article_id").select("article_id", "log_odds", (F.col("log_odds") >= 0).alias("predicted"), "popular")
+
+
 def one_vs_rest_job(spark: SparkSession, tables_dir: str, seed: int = 42) -> DataFrame:
     """One logistic model per species against the rest; the most confident names the flower."""
     fl = flowers_complete(spark, tables_dir)

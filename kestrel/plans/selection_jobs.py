@@ -23,10 +23,11 @@ from kestrel.operators import sampling as S
 from kestrel.operators import scaling as SC
 from kestrel.operators import selection as SEL
 from kestrel.operators.neighbours import knn
+from kestrel.operators.stored_models import NetworkModel, save_model
 from kestrel.plans.model_jobs import news_model_rows
 from kestrel.plans.news_setup import scaled_rows
 from kestrel.schema import NEWS_FEATURES, SONAR_FEATURES
-from kestrel.session import run_concurrently, work_path
+from kestrel.session import run_concurrently, task_count, work_path
 from kestrel.sources.lab import sonar_valid
 from kestrel.sources.tables import complete_articles, read_table
 
@@ -44,9 +45,10 @@ def cv_rows(
     label = (F.col("shares") > F.lit(threshold)).alias("popular")
     rows = scaled_rows(arts, params, NEWS_FEATURES, scaling, ["article_id", label])
     folded = S.kfold(rows, "article_id", k, seed)
+    # Small tables would be joined into one partition, and each fit would then use one core.
     return folded.select(
         F.col("article_id").alias("id"), F.col("popular").alias("label"), "features", "vec", "fold"
-    ).persist(StorageLevel.MEMORY_AND_DISK)
+    ).repartition(task_count(spark), "id").persist(StorageLevel.MEMORY_AND_DISK)
 
 
 def configs(spark: SparkSession, tables_dir: str) -> list[dict]:
@@ -263,11 +265,11 @@ def range_search_job(spark: SparkSession, tables_dir: str, lo: int = 1, hi: int
 
 # ---------------------------------------------------------------- final evaluation
 
-def final_evaluate_job(spark: SparkSession, tables_dir: str, config_id: int | None = None, p_test: float = 0.2, seed: int = 42) -> DataFrame:
+def final_evaluate_job(spark: SparkSession, tables_dir: str, config_id: int | None = None, p_test: float = 0.2, seed: int = 42, out_dir: str | None = None) -> DataFrame:
     """Refit one config (default kNN K = 9) on all training articles, score the test ones once.
 
     Test is 20% of each popularity class; min-max parameters are fitted on all complete
-    articles, as the study does. The 2x2 test matrix is written under the shared work folder.
+    articles, as the study does. The fitted model and the 2x2 test matrix are written under ``out_dir``.
     """
     cfg = config_by_id(spark, tables_dir, config_id) if config_id else first_config(spark, tables_dir, "kNN", n_neighbors=9)
     rows = cv_rows(spark, tables_dir)
@@ -280,15 +282,15 @@ def final_evaluate_job(spark: SparkSession, tables_dir: str, config_id: int | No
         nc = network_config(cfg)
         data = train.select("features", F.array(F.col("label").cast("double")).alias("target"), F.array(F.lit(NN.TRAIN)).alias("roles"))
         net = NN.Network.build(len(NEWS_FEATURES), nc["topology"], 1, seed=seed)
-        best = NN.train_replicas(data, [net], lr=nc["lr"], max_epochs=nc["max_epochs"]).best[0]
-        scored = NN.score_rows(test.select("id", "features"), best, "id").select(
-            "id", (F.element_at("outputs", 1) >= 0.5).alias("predicted")
-        )
+        model = NetworkModel(NN.train_replicas(data, [net], lr=nc["lr"], max_epochs=nc["max_epochs"]).best[0])
     else:
-        scored = C.make_learner(cfg["model_type"], cfg["params"]).fit(train).score(test).select("id", "predicted")
+        model = C.make_learner(cfg["model_type"], cfg["params"]).fit(train)
+    base = out_dir or work_path(spark, "final-evaluate")
+    save_model(spark, model, f"{base}/model")
+    scored = model.score(test).select("id", "predicted")
     joined = scored.join(test.select("id", "label"), "id").persist(StorageLevel.MEMORY_AND_DISK)
     m = M.binary_metrics(joined, [], "label", "predicted")
-    write_side_tables(spark, "final-evaluate", {"test_matrix": SEL.pooled_matrix(joined, [])})
+    SEL.pooled_matrix(joined, []).write.parquet(f"{base}/test_matrix")
     return SEL.metrics_long(m, [])
 
 

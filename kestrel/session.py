@@ -40,6 +40,11 @@ def work_path(spark: SparkSession, name: str) -> str:
     return f"{root.rstrip('/')}/kestrel-{name}-{uuid.uuid4().hex[:12]}"
 
 
+def task_count(spark: SparkSession) -> int:
+    """Partitions that keep every core busy, and follow the session's setting for large tables."""
+    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
 def ship_package(spark: SparkSession) -> None:
     """Make ``kestrel`` importable in Python workers of a session created elsewhere."""
     sc = spark.sparkContext

@@ -42,6 +42,14 @@ def sonar_valid(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def sonar_complete(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Returns with all 60 bands present, whatever their label."""
+    complete = F.lit(True)
+    for c in SONAR_FEATURES:
+        complete = complete & F.col(c).isNotNull() & ~F.isnan(F.col(c))
+    return read_table(spark, tables_dir, "sonar_returns").filter(complete)
+
+
 def sonar_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sonar_checked(spark, tables_dir).filter(F.col("_reason").isNotNull()).select(
         "return_id", F.col("_reason").alias("reason")
