@@ -24,16 +24,16 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kestrel.operators.linalg import vector_total
 from kestrel.session import ship_package
 
 UNUSED, TRAIN, VALIDATION, TEST = 0, 1, 2, 3
 ROLE_NAMES = {TRAIN: "train", VALIDATION: "validation", TEST: "test"}
-# Above this many partitions the per-partition vectors are added by a tree aggregate
-# inside the JVM instead of being collected.
-COLLECT_PARTIALS_UP_TO = 64
-# Cached training rows per partition: fewer, larger partitions cut per-epoch task overhead.
-ROWS_PER_PARTITION = 200_000
+# Sums of a pass travel in slices of so many numbers; up to so many numbers in all are added on the driver.
+SLICE_LENGTH = 1 << 18
+COLLECTED_VALUES = 1 << 20
+PARTIALS = "slice int, _g binary"
+# Work of one task in an epoch, as rows times weights: less would be lost in the task's own cost.
+TASK_WORK = 500_000_000
 
 
 # ---------------------------------------------------------------- activations
@@ -153,7 +153,10 @@ class Network:
 
     def grad_sums(self, x: np.ndarray, y: np.ndarray) -> np.ndarray:
         """Gradient of the summed (not mean) loss over the rows, flattened like ``flat``."""
-        acts, pres = self.forward(x)
+        return self.backward(*self.forward(x), y)
+
+    def backward(self, acts: list[np.ndarray], pres: list[np.ndarray], y: np.ndarray) -> np.ndarray:
+        """The same from what ``forward`` gave for the rows."""
         out = acts[-1]
         delta = out - y if self.head != "identity" else 2.0 * (out - y) / y.shape[1]
         grads_w, grads_b = [None] * len(self.weights), [None] * len(self.weights)
@@ -228,8 +231,8 @@ def _pass_fn(bnets, active: list[int], with_grad: bool):
                 r = roles[:, j]
                 used = r > 0
                 if used.any():
-                    out = net.predict(x[used])
-                    losses = net.row_losses(out, y[used])
+                    acts, pres = net.forward(x[used])
+                    losses = net.row_losses(acts[-1], y[used])
                     ru = r[used]
                     base = off + (size - 6)
                     for slot, role in enumerate((TRAIN, VALIDATION, TEST)):
@@ -237,21 +240,37 @@ def _pass_fn(bnets, active: list[int], with_grad: bool):
                         acc[base + 2 * slot] += losses[sel].sum()
                         acc[base + 2 * slot + 1] += sel.sum()
                     if with_grad:
-                        tr = r == TRAIN
+                        tr = ru == TRAIN
                         if tr.any():
-                            acc[off : off + size - 6] += net.grad_sums(x[tr], y[tr])
+                            acc[off : off + size - 6] += net.backward([a[tr] for a in acts], [z[tr] for z in pres], y[used][tr])
                 off += size
-        yield pd.DataFrame({"_g": [acc]})
+        starts = range(0, len(acc), SLICE_LENGTH)
+        yield pd.DataFrame({"slice": [k // SLICE_LENGTH for k in starts], "_g": [acc[k : k + SLICE_LENGTH].tobytes() for k in starts]})
 
     return run
 
 
-def sum_partials(partials: DataFrame) -> np.ndarray:
-    """Add the per-partition vectors: collected when few, else added inside the JVM."""
-    if partials.rdd.getNumPartitions() <= COLLECT_PARTIALS_UP_TO:
-        rows = partials.collect()
-        return np.sum([np.asarray(r[0], dtype=float) for r in rows], axis=0)
-    return vector_total(partials, "_g")
+def sum_partials(partials: DataFrame, partitions: int, length: int) -> np.ndarray:
+    """Add the vectors of all partitions, which come in slices.
+
+    Few small vectors are added on the driver. Otherwise each slice is added by a task of its own, so
+    that the driver gets one vector however many partitions there are.
+    """
+
+    def add(batches):
+        sums: dict[int, np.ndarray] = {}
+        for b in batches:
+            for k, values in zip(b["slice"], b["_g"]):
+                sums[k] = sums.get(k, 0) + np.frombuffer(values)
+        yield pd.DataFrame({"slice": list(sums), "_g": [total.tobytes() for total in sums.values()]})
+
+    if partitions * length > COLLECTED_VALUES:
+        partials = partials.repartition(-(-length // SLICE_LENGTH), "slice").mapInPandas(add, PARTIALS)
+    total = np.zeros(length)
+    for k, values in partials.collect():
+        values = np.frombuffer(values)
+        total[k * SLICE_LENGTH : k * SLICE_LENGTH + len(values)] += values
+    return total
 
 
 @dataclass
@@ -281,13 +300,9 @@ def train_replicas(
     spark = data.sparkSession
     ship_package(spark)
     rows = data.count()
-    # A task's work grows with rows times replicas: many replicas spread the same rows
-    # over more tasks, a single replica packs them into few.
-    parts = max(1, -(-rows * len(nets) // (ROWS_PER_PARTITION * 4)))
-    parts = min(parts, max(1, -(-rows // 256)))
-    cols = data.select("features", "target", "roles")
-    current = data.rdd.getNumPartitions()
-    cached = (cols.coalesce(parts) if parts <= current else cols.repartition(parts)).persist()
+    weights = sum(n.n_params() for n in nets)
+    parts = max(1, min(-(-rows * weights // TASK_WORK), -(-rows // 64)))
+    cached = data.select("features", "target", "roles").repartition(parts).persist()
     nets = [n.copy() for n in nets]
     opts = [optimiser(optimiser_name, lr) for _ in nets]
     history: list[list[tuple[int, float, float, float]]] = [[] for _ in nets]
@@ -301,7 +316,8 @@ def train_replicas(
         while active:
             # Activations may be user functions, so the networks travel cloud-pickled.
             b = spark.sparkContext.broadcast(cloudpickle.dumps(nets))
-            total = sum_partials(cached.mapInPandas(_pass_fn(b, active, True), "_g array<double>"))
+            length = sum(_stats_len(nets[j], True) for j in active)
+            total = sum_partials(cached.mapInPandas(_pass_fn(b, active, True), PARTIALS), parts, length)
             b.unpersist()
             off = 0
             still = []

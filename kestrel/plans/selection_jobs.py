@@ -9,6 +9,7 @@ of :mod:`kestrel.plans.news_setup` instead.
 
 from __future__ import annotations
 
+import json
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -189,15 +190,21 @@ def grid_fold_accuracy(spark: SparkSession, rows: DataFrame, grid: list[dict], w
         per_fold.append(ids.join(acc, "k").select("config_id", "fold", "accuracy"))
     ann_cfgs = [c for c in grid if C.MODEL_ALIASES[c["model_type"]] == "ann"]
     if ann_cfgs:
-        ncs = [network_config(c) for c in ann_cfgs]
-        base = ncs[0]
-        oof = SEL.network_out_of_fold(
-            rows, "id", [nc["topology"] for nc in ncs], base["runs"], base["ratio"], base["lr"], base["max_epochs"], base["patience"]
-        )
-        acc = oof.groupBy("config", "fold", "run").agg(F.avg((F.col("label") == F.col("predicted")).cast("double")).alias("a"))
-        acc = acc.groupBy("config", "fold").agg(F.avg("a").alias("accuracy"))
-        ids = spark.createDataFrame([(i, c["config_id"]) for i, c in enumerate(ann_cfgs)], "config int, config_id bigint")
-        per_fold.append(ids.join(acc, "config").select("config_id", "fold", "accuracy"))
+        # Networks that are trained alike share each pass over the rows.
+        alike: dict[str, list[tuple[int, dict]]] = {}
+        for c in ann_cfgs:
+            settings = network_config(c)
+            topology = settings.pop("topology")
+            alike.setdefault(json.dumps(settings, sort_keys=True), []).append((c["config_id"], topology))
+        for told, members in alike.items():
+            nc = json.loads(told)
+            oof = SEL.network_out_of_fold(
+                rows, "id", [topology for _, topology in members], nc["runs"], nc["ratio"], nc["lr"], nc["max_epochs"], nc["patience"]
+            )
+            acc = oof.groupBy("config", "fold", "run").agg(F.avg((F.col("label") == F.col("predicted")).cast("double")).alias("a"))
+            acc = acc.groupBy("config", "fold").agg(F.avg("a").alias("accuracy"))
+            ids = spark.createDataFrame([(i, config_id) for i, (config_id, _) in enumerate(members)], "config int, config_id bigint")
+            per_fold.append(ids.join(acc, "config").select("config_id", "fold", "accuracy"))
     others = [c for c in grid if C.MODEL_ALIASES[c["model_type"]] in ("svm", "tree")]
     folds = SEL.fold_ids(rows)
 
