@@ -47,6 +47,8 @@ def soft_vote(members: list[str], classes: int) -> Column:
 class LinearClasses:
     """One linear model per class against the rest, fitted by Newton steps on squared hinge or logistic loss.
 
+    ``classes`` may be 1, for a model of label 0 against all others.
+
     Each pass over the rows gives every variant and class its loss, slope and curvature; a step that
     raises the loss is halved. Fitting ends when no slope is left, and an unfinished fit is an error.
     With ``hinge`` the result names a class and no probabilities, so the class counts as certain.
@@ -67,7 +69,7 @@ class LinearClasses:
             right = 1 / (1 + np.exp(-np.clip(margin, -500, 500)))
             loss, slope, bend = np.logaddexp(0, -margin), right - 1, right * (1 - right)
         gradient = (sign * slope).T @ x
-        second = np.einsum("nk,ni,nj->kij", bend, x, x)
+        second = np.stack([(x * weight[:, None]).T @ x for weight in bend.T])
         return self.cost * np.column_stack((loss.sum(axis=0), gradient, second.reshape(len(second), -1)))
 
     def fit(self, rows: DataFrame, classes: int) -> dict[int, np.ndarray]:
@@ -118,23 +120,25 @@ class LinearClasses:
         finally:
             train.unpersist()
 
-    def predict(self, rows: DataFrame, classes: int) -> DataFrame:
+    def margins(self, rows: DataFrame, classes: int) -> DataFrame:
+        """``row`` and ``margins`` of every scored row: above 0 for the classes that its model sees in it."""
         told = rows.sparkSession.sparkContext.broadcast(self.fit(rows, classes))
-        hinge = self.loss == "hinge"
 
         def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             for part in batches:
                 for variant, own in part.groupby("variant"):
                     weights = told.value[variant]
-                    margins = np.stack(own["features"]) @ weights[:, 1:].T + weights[:, 0]
-                    if hinge:
-                        shares = np.eye(classes)[margins.argmax(axis=1)]
-                    else:
-                        shares = 1 / (1 + np.exp(-np.clip(margins, -500, 500)))
-                        shares /= shares.sum(axis=1, keepdims=True)
-                    yield pd.DataFrame({"row": own["row"], "probabilities": list(shares)})
+                    yield pd.DataFrame({"row": own["row"], "margins": list(np.stack(own["features"]) @ weights[:, 1:].T + weights[:, 0])})
+
+        return rows.where("scored").select("variant", "row", "features").mapInPandas(score, "row long, margins array<double>")
 
-        return rows.where("scored").select("variant", "row", "features").mapInPandas(score, "row long, probabilities array<double>")
+    def predict(self, rows: DataFrame, classes: int) -> DataFrame:
+        margins = self.margins(rows, classes)
+        if self.loss == "hinge":
+            return margins.select("row", one_hot_of(argmax_index("margins"), classes).alias("probabilities"))
+        shares = margins.withColumn("shares", F.transform("margins", lambda z: 1 / (1 + F.exp(-z))))
+        total = F.aggregate("shares", F.lit(0.0), lambda a, b: a + b)
+        return shares.select("row", F.transform("shares", lambda share: share / total).alias("probabilities"))
 
 
 @dataclass
@@ -170,7 +174,8 @@ class NeighbourClasses:
 
     k: int = 3
 
-    def predict(self, rows: DataFrame, classes: int) -> DataFrame:
+    def neighbours(self, rows: DataFrame) -> DataFrame:
+        """The nearest training rows of every scored row: its ``row``, and their ``label`` and ``rank`` from 1."""
         # One more coordinate keeps the variants further apart than any two rows of one variant.
         length = F.sqrt(F.aggregate("features", F.lit(0.0), lambda total, x: total + x * x))
         apart = 2 * (rows.agg(F.max(length)).first()[0] or 0.0) + 1
@@ -179,5 +184,14 @@ class NeighbourClasses:
         found = knn(placed.where("scored").select(F.col("row").alias("qid"), "vec"), train.select(F.col("row").alias("rid"), "vec"), self.k)
         told = found.join(train.select(F.col("row").alias("rid"), "label", "variant"), "rid")
         told = told.join(rows.where("scored").select(F.col("row").alias("qid"), F.col("variant").alias("own")), "qid").where("variant = own")
+        return told.select(F.col("qid").alias("row"), "label", "rank")
+
+    def predict(self, rows: DataFrame, classes: int) -> DataFrame:
         shares = F.array(*(F.avg((F.col("label") == k).cast("double")) for k in range(classes)))
-        return told.groupBy(F.col("qid").alias("row")).agg(shares.alias("probabilities"))
+        return self.neighbours(rows).groupBy("row").agg(shares.alias("probabilities"))
+
+
+def numbered(rows: DataFrame, path: str) -> DataFrame:
+    """Rows in the order of ``variant`` and ``id``, with their number as ``row``, in a written table."""
+    rows.orderBy("variant", "id").withColumn("row", F.monotonically_increasing_id()).write.parquet(path)
+    return rows.sparkSession.read.parquet(path)

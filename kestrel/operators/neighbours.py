@@ -47,14 +47,26 @@ def squared_euclidean(q: np.ndarray, r: np.ndarray) -> np.ndarray:
     return np.einsum("ijk,ijk->ij", diff, diff)
 
 
+def nearest_candidates(q: np.ndarray, r: np.ndarray, k: int, forbidden: np.ndarray) -> np.ndarray:
+    """Which rows of r may be among the k nearest of each row of q, by a matrix product.
+
+    The product rounds more than differences do, so rows within its error of the k-th are kept too.
+    """
+    length_q, length_r = (q * q).sum(axis=1), (r * r).sum(axis=1)
+    rough = length_q[:, None] + length_r - 2 * q @ r.T
+    rough[forbidden] = np.inf
+    if len(r) <= k:
+        return ~forbidden
+    kth = np.partition(rough, k - 1, axis=1)[:, k - 1 : k]
+    return (rough <= kth + 1e-12 * (length_q[:, None] + length_r.max())) & ~forbidden
+
+
 def _dot(vec: str, w: np.ndarray):
     lit = F.array(*[F.lit(float(x)) for x in w])
     return F.aggregate(F.zip_with(F.col(vec), lit, lambda a, b: a * b), F.lit(0.0), lambda acc, x: acc + x)
 
 
 def _block_topk_fn(k: int, exclude_self: bool, distance: Callable | None):
-    dist = distance or squared_euclidean
-
     def run(q: pd.DataFrame, r: pd.DataFrame) -> pd.DataFrame:
         if q.empty or r.empty:
             return pd.DataFrame({"qid": [], "rid": [], "sq_distance": []})
@@ -65,15 +77,22 @@ def _block_topk_fn(k: int, exclude_self: bool, distance: Callable | None):
         out_q, out_r, out_d = [], [], []
         for s in range(0, len(qid_all), QUERY_SLICE):
             qid = qid_all[s : s + QUERY_SLICE]
-            d = np.asarray(dist(qv_all[s : s + QUERY_SLICE], rv), dtype=float)
-            if exclude_self:
-                d = np.where(qid[:, None] == rid[None, :], np.inf, d)
+            qv = qv_all[s : s + QUERY_SLICE]
+            own = (qid[:, None] == rid[None, :]) & exclude_self
+            if distance is None:
+                near = nearest_candidates(qv, rv, k, own)
+                d = np.full(near.shape, np.inf)
+                for i in range(len(qid)):
+                    d[i, near[i]] = squared_euclidean(qv[i : i + 1], rv[near[i]])[0]
+            else:
+                d = np.where(own, np.inf, np.asarray(distance(qv, rv), dtype=float))
             for i in range(len(qid)):
                 row = d[i]
                 keep = min(k, int(np.isfinite(row).sum()))
                 if keep == 0:
                     continue
-                order = np.lexsort((rid, row))[:keep]
+                near = np.flatnonzero(np.isfinite(row))
+                order = near[np.lexsort((rid[near], row[near]))[:keep]]
                 out_q.append(np.full(keep, qid[i]))
                 out_r.append(rid[order])
                 out_d.append(row[order])

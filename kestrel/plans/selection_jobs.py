@@ -23,6 +23,7 @@ from kestrel.operators import metrics as M
 from kestrel.operators import sampling as S
 from kestrel.operators import scaling as SC
 from kestrel.operators import selection as SEL
+from kestrel.operators.multiclass import LinearClasses, NeighbourClasses, numbered
 from kestrel.operators.neighbours import knn
 from kestrel.operators.stored_models import NetworkModel, save_model
 from kestrel.plans.model_jobs import news_model_rows
@@ -137,31 +138,37 @@ def repeated_cross_validate_job(spark: SparkSession, tables_dir: str, config_id:
 # ---------------------------------------------------------------- grid search
 
 def knn_grid_oof(rows: DataFrame, ks: list[int]) -> DataFrame:
-    """Out-of-fold kNN votes for several K from one neighbour search per fold at the largest K.
+    """Out-of-fold kNN votes for several K from one neighbour search, for all folds, at the largest K.
 
     (k, fold, id, label, predicted): popular when more than half of the K nearest training
     rows are popular; ties of distance go to the lowest id.
     """
-    kmax = max(ks)
-    folds = SEL.fold_ids(rows)
-
-    def one(f: int) -> DataFrame:
-        train = rows.filter(F.col("fold") != f)
-        test = rows.filter(F.col("fold") == f)
-        nb = knn(test.select(F.col("id").alias("qid"), F.col("features").alias("vec")),
-                 train.select(F.col("id").alias("rid"), F.col("features").alias("vec")), kmax)
-        return nb.withColumn("fold", F.lit(f).cast("int"))
-
-    parts = run_concurrently(one, folds)
-    nbrs = parts[0]
-    for p in parts[1:]:
-        nbrs = nbrs.unionByName(p)
-    lab = rows.select(F.col("id").alias("rid"), F.col("label").alias("_rl"))
+    folds = F.array(*(F.lit(f).cast("int") for f in SEL.fold_ids(rows)))
+    told = rows.select("id", "fold", "label", "features", F.explode(folds).alias("variant")).withColumn("scored", F.col("variant") == F.col("fold"))
+    table = numbered(told, work_path(rows.sparkSession, "knn-folds"))
+    nearest = NeighbourClasses(max(ks)).neighbours(table)
     kk = F.explode(F.array(*[F.lit(k) for k in sorted(ks)])).alias("k")
-    votes = nbrs.join(lab, "rid").select("fold", "qid", "rank", "_rl", kk).filter(F.col("rank") <= F.col("k"))
-    agg = votes.groupBy("k", "fold", "qid").agg(F.avg(F.col("_rl").cast("double")).alias("_share"))
-    truth = rows.select(F.col("id").alias("qid"), "label")
-    return agg.join(truth, "qid").select("k", "fold", F.col("qid").alias("id"), "label", (F.col("_share") > 0.5).alias("predicted"))
+    votes = nearest.select("row", "rank", "label", kk).filter(F.col("rank") <= F.col("k"))
+    shares = votes.groupBy("k", "row").agg(F.avg(F.col("label").cast("double")).alias("_share"))
+    truth = table.where("scored").select("row", "fold", "id", "label")
+    return shares.join(truth, "row").select("k", "fold", "id", "label", (F.col("_share") > 0.5).alias("predicted"))
+
+
+def svm_grid_oof(rows: DataFrame, params: dict) -> DataFrame:
+    """Out-of-fold predictions of one SVM config, all folds fitted in the same passes: (fold, id, label, predicted).
+
+    The landmarks of a kernel are drawn from the features of all rows, once for all folds.
+    """
+    learner = C.make_learner("SVM", params)
+    if isinstance(learner, C.KernelSVM):
+        rows = learner.mapper(rows).transform(rows.select("id", "label", "fold", "features")).drop("vec")
+    folds = SEL.fold_ids(rows)
+    every = F.explode(F.array(*(F.lit(f).cast("int") for f in folds))).alias("variant")
+    told = rows.select("id", "fold", (~F.col("label")).cast("int").alias("label"), "features", every)
+    told = told.select("variant", "label", "features", F.col("id").alias("row"), (F.col("variant") == F.col("fold")).alias("scored"))
+    margins = LinearClasses("hinge", cost=learner.C).margins(told, 1)
+    truth = rows.select("fold", "id", "label")
+    return margins.select(F.col("row").alias("id"), (F.element_at("margins", 1) >= 0).alias("predicted")).join(truth, "id")
 
 
 def search_grid(spark: SparkSession, tables_dir: str) -> list[dict]:
@@ -174,7 +181,7 @@ def grid_fold_accuracy(spark: SparkSession, rows: DataFrame, grid: list[dict], w
 
     kNN configs share one neighbour search per fold at the largest K; all network configs,
     folds and runs train together, one pass over the rows per epoch, with fold accuracy
-    averaged over runs; SVM and tree fits run a few at a time.
+    averaged over runs; the folds of an SVM config share its passes; tree fits run a few at a time.
     """
     per_fold = []
     knn_cfgs = [c for c in grid if C.MODEL_ALIASES[c["model_type"]] == "knn"]
@@ -205,7 +212,16 @@ def grid_fold_accuracy(spark: SparkSession, rows: DataFrame, grid: list[dict], w
             acc = acc.groupBy("config", "fold").agg(F.avg("a").alias("accuracy"))
             ids = spark.createDataFrame([(i, config_id) for i, (config_id, _) in enumerate(members)], "config int, config_id bigint")
             per_fold.append(ids.join(acc, "config").select("config_id", "fold", "accuracy"))
-    others = [c for c in grid if C.MODEL_ALIASES[c["model_type"]] in ("svm", "tree")]
+    def svm_accuracy(c):
+        oof = svm_grid_oof(rows, C.parse_params(c["params"]))
+        found = oof.groupBy("fold").agg(F.avg((F.col("label") == F.col("predicted")).cast("double")).alias("a")).collect()
+        return [(c["config_id"], r["fold"], float(r["a"])) for r in found]
+
+    svm_cfgs = [c for c in grid if C.MODEL_ALIASES[c["model_type"]] == "svm"]
+    if svm_cfgs:
+        found = [r for part in run_concurrently(svm_accuracy, svm_cfgs) for r in part]
+        per_fold.append(spark.createDataFrame(found, "config_id bigint, fold int, accuracy double"))
+    others = [c for c in grid if C.MODEL_ALIASES[c["model_type"]] == "tree"]
     folds = SEL.fold_ids(rows)
 
     def one(task):

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from kestrel.operators.multiclass import LinearClasses, NeighbourClasses, TreeClasses, hard_vote, soft_vote
-from kestrel.plans import flower_ensembles
+from kestrel.plans import flower_ensembles, selection_jobs
 from kestrel.sources.lab import flowers_complete
 
 
@@ -111,3 +111,16 @@ def test_every_flower_is_predicted_once_per_model(spark, sf01, scratch_dir):
         assert row["n_rows"] == total and row["accuracy_mean"] > commonest + 0.2
     confusion = spark.read.parquet(f"{scratch_dir}/confusion")
     assert {r["n"] for r in confusion.groupBy("model").agg(F.sum("n").alias("n")).collect()} == {total}
+
+
+def test_the_folds_of_a_grid_never_see_their_own_rows(spark):
+    draw = np.random.default_rng(5)
+    x, labels = np.round(64 * draw.random((120, 2))) / 64, draw.random(120) < 0.5  # exact distances, with ties
+    rows = [(k, bool(labels[k]), [float(v) for v in x[k]], k % 4 + 1) for k in range(120)]
+    frame = spark.createDataFrame(rows, "id long, label boolean, features array<double>, fold int")
+    found = selection_jobs.knn_grid_oof(frame, [1, 5]).collect()
+    assert len(found) == 240
+    for row in found:
+        others = np.flatnonzero(np.arange(120) % 4 != row["id"] % 4)
+        nearest = others[np.lexsort((others, np.round(((x[others] - x[row["id"]]) ** 2).sum(axis=1), 12)))][: row["k"]]
+        assert row["fold"] == row["id"] % 4 + 1 and row["predicted"] == (labels[nearest].mean() > 0.5)
