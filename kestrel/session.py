@@ -40,6 +40,12 @@ def work_path(spark: SparkSession, name: str) -> str:
     return f"{root.rstrip('/')}/kestrel-{name}-{uuid.uuid4().hex[:12]}"
 
 
+def remove_tables(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the running job wrote under its own :func:`work_path`."""
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    target.getFileSystem(spark._jsc.hadoopConfiguration()).delete(target, True)
+
+
 def task_count(spark: SparkSession) -> int:
     """Partitions that keep every core busy, and follow the session's setting for large tables."""
     return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
