@@ -58,6 +58,15 @@ def test_linear_classes_stop_where_the_loss_is_least(rows, table, loss):
     assert probabilities.sum(axis=1) == pytest.approx(1)
 
 
+def test_linear_classes_learn_where_some_partitions_hold_nothing_to_learn(rows):
+    learner = LinearClasses("hinge")
+    apart = rows.where(~F.col("scored")).unionByName(rows.where("scored")).persist()
+    found, wanted = learner.fit(apart, 4), learner.fit(rows, 4)
+    assert sorted(found) == sorted(wanted) == [1, 2]
+    for variant, weights in wanted.items():
+        assert found[variant] == pytest.approx(weights, abs=1e-6)
+
+
 def test_neighbour_shares_equal_brute_force(rows, table):
     found = {r["row"]: r["probabilities"] for r in NeighbourClasses(3).predict(rows, 4).collect()}
     for variant in (1, 2):
