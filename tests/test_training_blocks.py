@@ -46,3 +46,15 @@ def test_conditional_affinities_are_computed_once(spark):
     found = {(r["src"], r["dst"]): r["p"] for r in joint_affinities(conditional).collect()}
     assert found == pytest.approx({(1, 2): 0.25, (2, 1): 0.25, (2, 3): 0.25, (3, 2): 0.25})
     assert computed.value == 4
+
+
+def test_sums_of_many_partitions_are_added_by_tasks(spark):
+    length, parts = NN.PASS_VALUES // 16, 20
+    partials = spark.sparkContext.range(parts, numSlices=parts).map(lambda k: (0, np.full(length, float(k))))
+    assert np.array_equal(NN._sum_slices(partials, length), np.full(length, parts * (parts - 1) / 2))
+
+
+@pytest.mark.parametrize("name", list(NN.ACTIVATIONS))
+def test_slopes_follow_from_outputs(name):
+    kind, pre = NN.Activation.of(name), np.linspace(-40, 40, 801)
+    assert np.array_equal(kind.slope(pre, kind.fn(pre)), kind.grad(pre))
