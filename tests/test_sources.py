@@ -25,6 +25,12 @@ def test_stream_of_a_table_in_parts_equals_the_single_file(spark, sf001, tmp_pat
     assert sorted(parts) == sorted(single) and parts
 
 
+def test_small_files_share_a_batch(spark, sf001, tmp_path):
+    read_table(spark, sf001, "popularity_scores").repartition(3).write.parquet(f"{tmp_path}/popularity_scores.parquet")
+    stream_jobs.stream_model_metrics_job(spark, str(tmp_path), f"{tmp_path}/out")
+    assert [p.name for p in (tmp_path / "out/checkpoint/commits").iterdir() if p.name.isdigit()] == ["0"]
+
+
 def test_articles_in_files_of_any_order_are_all_scaled_once(spark, sf001, tmp_path):
     articles = read_table(spark, sf001, "articles")
     newest_first = articles.repartitionByRange(4, F.desc("ingested_at"))
