@@ -8,6 +8,7 @@ from kestrel.functions.strings import strip
 from kestrel.plans import news_prep, stream_jobs
 from kestrel.sources.news_csv import parse_news_csv
 from kestrel.sources.tables import read_table
+from kestrel.streaming.ingest import with_header_values
 
 
 def test_carriage_returns_do_not_change_the_parse(spark, sf001):
@@ -53,3 +54,10 @@ def test_scaler_parameters_are_fitted_once(spark, sf001, tmp_path):
 def test_scaler_fit_pushes_its_date_filter_to_the_scan(spark, sf001):
     plan = news_prep.minmax_fit_job(spark, sf001)._jdf.queryExecution().toString()
     assert "LessThan(published_at" in plan
+
+
+def test_each_line_gets_the_values_of_its_own_header(spark):
+    # Two made-up exports whose columns differ in order.
+    lines = spark.createDataFrame([(1, "url, shares"), (2, "Shares,url"), (3, "url, shares")], "line_id long, header string")
+    found = {r["line_id"]: (r["_names"], r["_url_pos"], r["_has_all"]) for r in with_header_values(lines).collect()}
+    assert found == {1: (["url", "shares"], 1, False), 2: (["shares", "url"], 2, False), 3: (["url", "shares"], 1, False)}
