@@ -8,6 +8,7 @@ import pytest
 
 from kestrel.operators import neural as NN
 from kestrel.operators.manifold import joint_affinities
+from kestrel.plans.news_setup import time_split
 
 
 def test_rows_are_put_together_once_as_matrices():
@@ -58,3 +59,8 @@ def test_sums_of_many_partitions_are_added_by_tasks(spark):
 def test_slopes_follow_from_outputs(name):
     kind, pre = NN.Activation.of(name), np.linspace(-40, 40, 801)
     assert np.array_equal(kind.slope(pre, kind.fn(pre)), kind.grad(pre))
+
+
+def test_threshold_scaler_and_rows_read_stored_articles(spark, sf001):
+    split = time_split(spark, sf001)
+    assert all("InMemoryTableScan" in rows._jdf.queryExecution().executedPlan().toString() for rows in (split.train, split.test))
