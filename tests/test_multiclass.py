@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from kestrel.operators import classifiers, ensembles, selection
 from kestrel.operators.multiclass import LinearClasses, NeighbourClasses, TreeClasses, hard_vote, soft_vote
 from kestrel.plans import flower_ensembles, selection_jobs
 from kestrel.sources.lab import flowers_complete
@@ -133,3 +134,22 @@ def test_the_folds_of_a_grid_never_see_their_own_rows(spark):
         others = np.flatnonzero(np.arange(120) % 4 != row["id"] % 4)
         nearest = others[np.lexsort((others, np.round(((x[others] - x[row["id"]]) ** 2).sum(axis=1), 12)))][: row["k"]]
         assert row["fold"] == row["id"] % 4 + 1 and row["predicted"] == (labels[nearest].mean() > 0.5)
+
+
+def test_one_search_finds_the_neighbours_of_all_folds(spark, monkeypatch):
+    draw = np.random.default_rng(11)
+    x, labels = np.round(64 * draw.random((150, 2))) / 64, draw.random(150) < 0.5  # exact distances, with ties
+    rows = [(k, bool(labels[k]), [float(v) for v in x[k]], k % 3 + 1) for k in range(150)]
+    frame = spark.createDataFrame(rows, "id long, label boolean, features array<double>, fold int")
+    wanted = {}
+    for fold in (1, 2, 3):
+        scored = classifiers.KNN(5).fit(frame.where(F.col("fold") != fold)).score(frame.where(F.col("fold") == fold))
+        wanted |= {r["id"]: (r["predicted"], r["probability"]) for r in scored.collect()}
+    searches = []
+    search = classifiers.knn
+    monkeypatch.setattr(classifiers, "knn", lambda *args, **named: searches.append(1) or search(*args, **named))
+    alone = selection.out_of_fold(frame, lambda: classifiers.KNN(5))
+    voted = selection.out_of_fold(frame, lambda: ensembles.Voting([lambda: classifiers.KNN(5)]))
+    assert len(searches) == 2
+    assert {r["id"]: (r["predicted"], r["probability"]) for r in alone.collect()} == wanted
+    assert {r["id"]: r["predicted"] for r in voted.collect()} == {k: predicted for k, (predicted, _) in wanted.items()}
