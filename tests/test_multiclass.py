@@ -136,6 +136,21 @@ def test_the_folds_of_a_grid_never_see_their_own_rows(spark):
         assert row["fold"] == row["id"] % 4 + 1 and row["predicted"] == (labels[nearest].mean() > 0.5)
 
 
+def test_folds_learn_from_each_other_without_copies_of_rows(spark):
+    draw = np.random.default_rng(7)
+    x = draw.normal(size=(200, 3))
+    labels = (x[:, 0] + draw.normal(size=200) > 0).astype(int)
+    rows = [(k % 4 + 1, k, int(labels[k]), [float(v) for v in x[k]]) for k in range(200)]
+    folds = spark.createDataFrame(rows, "variant int, row long, label int, features array<double>")
+    copied = folds.withColumnRenamed("variant", "fold").withColumn("variant", F.explode(F.array(*(F.lit(f) for f in range(1, 5)))))
+    copied = copied.withColumn("scored", F.col("variant") == F.col("fold")).drop("fold")
+    learner = LinearClasses("hinge")
+    found, wanted = ({r["row"]: r["margins"] for r in learner.margins(told, 1).collect()} for told in (folds, copied))
+    assert len(found) == 200
+    for row, margins in wanted.items():
+        assert found[row] == pytest.approx(margins, abs=1e-6)
+
+
 def test_one_search_finds_the_neighbours_of_all_folds(spark, monkeypatch):
     draw = np.random.default_rng(11)
     x, labels = np.round(64 * draw.random((150, 2))) / 64, draw.random(150) < 0.5  # exact distances, with ties
