@@ -6,6 +6,9 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from pyspark.sql import functions as F
+
+from kestrel.operators.classifiers import fit_persisted
 from kestrel.operators import neural as NN
 from kestrel.operators.manifold import joint_affinities
 from kestrel.plans.news_setup import time_split
@@ -64,3 +67,12 @@ def test_slopes_follow_from_outputs(name):
 def test_threshold_scaler_and_rows_read_stored_articles(spark, sf001):
     split = time_split(spark, sf001)
     assert all("InMemoryTableScan" in rows._jdf.queryExecution().executedPlan().toString() for rows in (split.train, split.test))
+
+
+def test_a_fit_takes_several_partitions_of_a_large_table_in_a_task(spark):
+    class CountsPartitions:
+        def fit(self, rows):
+            return rows.rdd.getNumPartitions(), rows.count()
+
+    rows = spark.range(0, 400, 1, 200).select((F.col("id") % 2 == 0).alias("label"), F.col("id").alias("vec"))
+    assert fit_persisted(CountsPartitions(), rows) == (max(25, spark.sparkContext.defaultParallelism), 400)
