@@ -5,11 +5,10 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 import pytest
-
 from pyspark.sql import functions as F
 
-from kestrel.operators.classifiers import fit_persisted
 from kestrel.operators import neural as NN
+from kestrel.operators.classifiers import fit_persisted
 from kestrel.operators.manifold import joint_affinities
 from kestrel.plans.news_setup import time_split
 
@@ -75,4 +74,4 @@ def test_a_fit_takes_several_partitions_of_a_large_table_in_a_task(spark):
             return rows.rdd.getNumPartitions(), rows.count()
 
     rows = spark.range(0, 400, 1, 200).select((F.col("id") % 2 == 0).alias("label"), F.col("id").alias("vec"))
-    assert fit_persisted(CountsPartitions(), rows) == (max(25, spark.sparkContext.defaultParallelism), 400)
+    assert fit_persisted(CountsPartitions(), rows, gathered=True) == (max(25, spark.sparkContext.defaultParallelism), 400)
