@@ -65,3 +65,23 @@ def test_a_search_writes_little_more_than_its_result(table, monkeypatch):
     monkeypatch.setattr(NB, "compare_packs", compare)
     kept = NB.knn(table.where(F.col("qid") % 3 > 0), table.where(F.col("qid") % 3 > 0).withColumnRenamed("qid", "rid"), 5, True).count()
     assert kept == 3000 and counted[0] < 3 * kept
+
+
+@pytest.mark.parametrize("distance", [None, cosine_distance])
+def test_pairs_are_not_shuffled_when_a_task_holds_all_references(table, points, monkeypatch, distance):
+    monkeypatch.setattr(NB, "PACK_ROWS", 64)
+    monkeypatch.setattr(VP, "PACK_ROWS", 64)
+    found = NB.knn(table, table.withColumnRenamed("qid", "rid"), 5, True, distance)
+    assert "Window" not in found._jdf.queryExecution().executedPlan().toString()
+    rows = found.toPandas()
+    assert rows.groupby("qid")["rank"].apply(list).map(lambda ranks: ranks == [1, 2, 3, 4, 5]).all()
+    wanted = brute_force(points, 5, distance or NB.squared_euclidean)
+    for q, own in rows.groupby("qid"):
+        far = (distance or NB.squared_euclidean)(points[q : q + 1], points)[0]
+        assert own["sq_distance"].to_numpy() == pytest.approx(far[wanted[q]], abs=1e-9)
+        assert distance or own["rid"].tolist() == wanted[q]
+
+
+def test_a_repeated_query_gets_k_neighbours(table):
+    found = NB.knn(table.where("qid < 9").unionByName(table.where("qid < 3")), table.withColumnRenamed("qid", "rid"), 5, True)
+    assert found.groupBy("qid").count().where("count = 5").count() == 9
