@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from kestrel.operators import neural as NN
 from kestrel.operators.classifiers import fit_persisted
-from kestrel.operators.manifold import joint_affinities
+from kestrel.operators.manifold import calibrate_row, joint_affinities, perplexity_affinities
 from kestrel.plans.news_setup import time_split
 
 
@@ -75,3 +75,21 @@ def test_a_fit_takes_several_partitions_of_a_large_table_in_a_task(spark):
 
     rows = spark.range(0, 400, 1, 200).select((F.col("id") % 2 == 0).alias("label"), F.col("id").alias("vec"))
     assert fit_persisted(CountsPartitions(), rows, gathered=True) == (max(25, spark.sparkContext.defaultParallelism), 400)
+
+
+def test_affinities_of_found_neighbours_need_no_shuffle(spark):
+    draw = np.random.default_rng(2)
+    rows = [(src, dst, float(draw.random())) for src in range(9) for dst in range(100, 112)]
+    edges = spark.createDataFrame(rows, "src long, dst long, sq_distance double").coalesce(1)
+    size = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(size)
+    spark.conf.set(size, "7")  # sources go on in the next batch
+    try:
+        found = perplexity_affinities(edges, 5.0, together=True)
+        assert "Exchange" not in found._jdf.queryExecution().executedPlan().toString()
+        told = {(r["src"], r["dst"]): (r["p"], r["beta"]) for r in found.collect()}
+    finally:
+        spark.conf.set(size, before)
+    for src in range(9):
+        p, beta = calibrate_row(np.array([far for s, _, far in rows if s == src]), 5.0)
+        assert [told[src, dst][0] for dst in range(100, 112)] == pytest.approx(p) and told[src, 100][1] == pytest.approx(beta)
