@@ -11,6 +11,7 @@ from kestrel.operators import neural as NN
 from kestrel.operators.classifiers import fit_persisted
 from kestrel.operators.manifold import calibrate_row, joint_affinities, perplexity_affinities
 from kestrel.plans.news_setup import time_split
+from kestrel.plans.selection_jobs import cv_rows
 
 
 def test_rows_are_put_together_once_as_matrices():
@@ -93,3 +94,11 @@ def test_affinities_of_found_neighbours_need_no_shuffle(spark):
     for src in range(9):
         p, beta = calibrate_row(np.array([far for s, _, far in rows if s == src]), 5.0)
         assert [told[src, dst][0] for dst in range(100, 112)] == pytest.approx(p) and told[src, 100][1] == pytest.approx(beta)
+
+
+def test_features_are_not_stored_again_as_vectors(spark, sf001):
+    rows = cv_rows(spark, sf001)
+    assert rows.columns == ["id", "label", "features", "fold", "vec"]
+    stored = next(line for line in rows._jdf.queryExecution().withCachedData().toString().splitlines() if "InMemoryRelation [" in line)
+    assert "features" in stored and "vec" not in stored
+    assert rows.where(F.size("features") == 58).select("id").distinct().count() == rows.count() > 0
