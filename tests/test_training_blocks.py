@@ -102,3 +102,14 @@ def test_features_are_not_stored_again_as_vectors(spark, sf001):
     stored = next(line for line in rows._jdf.queryExecution().withCachedData().toString().splitlines() if "InMemoryRelation [" in line)
     assert "features" in stored and "vec" not in stored
     assert rows.where(F.size("features") == 58).select("id").distinct().count() == rows.count() > 0
+
+
+def test_training_rows_of_a_network_follow_each_other():
+    x = np.random.default_rng(4).normal(size=(400, 3))
+    roles = np.arange(400) % 4  # none, train, validation and test in turn
+    columns = [pa.array(x.tolist()), pa.array(x[:, :1].tolist()), pa.array([[int(r)] for r in roles])]
+    block = next(NN._as_blocks([pa.RecordBatch.from_arrays(columns, ["features", "target", "roles"])])).to_pylist()[0]
+    features, target, told = NN._matrices(block)
+    assert NN._rows_of(told[:, 0] == NN.TRAIN) == slice(100, 200)
+    assert np.array_equal(features[100:200], x[roles == NN.TRAIN]) and np.array_equal(target[:, 0], features[:, 0])
+    assert np.array_equal(NN._rows_of(roles == NN.TRAIN), roles == NN.TRAIN)
